@@ -8,7 +8,6 @@ tables (``dim_customer``, ``dim_product``, ``dim_store``, ``dim_sales_team``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storeflow.operators import cleaning, reports, star
 from storeflow.sources.tables import RetailTables
@@ -102,8 +101,3 @@ def seller_month_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranks = reports.seller_name_month_ranks(reports.seller_store_month_plain(*inputs))
     return reports.seller_month_rank(mart, ranks)
 
-
-def store_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store and month pairs that have sales."""
-    sales = RetailTables(spark, tables_dir).sales
-    return sales.select("store_id", F.date_format("sales_date", "yyyy-MM").alias("sales_month")).distinct()

@@ -270,5 +270,3 @@ SELECT b.sales_person_id, concat_ws(' ', t.first_name, t.last_name) AS full_name
   CAST(round(b.monthly_sales * 0.01, 2) AS DECIMAL(18,2)) AS incentive
 FROM best b JOIN dim_sales_team t ON b.sales_person_id = t.id
 WHERE b.monthly_sales = b.top OR b.top IS NULL"""
-
-STORE_MONTHS = """SELECT DISTINCT store_id, strftime(sales_date, '%Y-%m') AS sales_month FROM fact_sales"""
