@@ -1,8 +1,8 @@
 """Title-catalogue queries and the catalogue cleaning job.
 
 The queries take the folder holding the ``catalog_lines`` landing table (one
-row per physical line of the catalogue files). The job reads the catalogue
-files themselves, gzip-compressed tab-separated text, from a path or glob.
+row per physical line of the catalogue files). ``storeflow.ingest.files``
+holds the job that reads the catalogue files themselves.
 """
 
 from __future__ import annotations
@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storeflow.operators import catalog
-from storeflow.sinks import files as sinks
-from storeflow.sources import files as sources
 from storeflow.sources.tables import read_table
 
 
@@ -53,19 +51,3 @@ def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The free-text date-added column read as a date."""
     return catalog.normalize_dates(cleaned_catalog(spark, tables_dir))
 
-
-def catalog_cleaning_job(spark: SparkSession, files_glob: str, out_dir: str) -> DataFrame:
-    """Clean catalogue files into a table.
-
-    Reads the (gzip-compressed) tab-separated files as lines, writes lines
-    with a wrong field count to ``rejected``, writes the typed and imputed
-    rows as Parquet to ``catalog`` and exports them as a single
-    tab-separated file with a header to ``export``. Returns the written
-    table read back.
-    """
-    lines = sources.read_lines(spark, files_glob)
-    sinks.write_parquet(catalog.rejected_lines(lines), f"{out_dir}/rejected")
-    sinks.write_parquet(catalog.clean_catalog(lines), f"{out_dir}/catalog")
-    table = spark.read.parquet(f"{out_dir}/catalog")
-    sinks.write_single_tsv(table, f"{out_dir}/export")
-    return table

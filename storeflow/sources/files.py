@@ -1,9 +1,10 @@
 """File sources: text lines, CSV in every error mode, JSON, object stores, manifests.
 
 Readers take a path, a glob or any Hadoop URI (``file://``, ``hdfs://``,
-``s3a://`` ...), so the same call reads a local folder or a bucket. Schemas
-are declared wherever the layout is known; inference is offered only for the
-jobs that explicitly ask for it.
+``s3a://`` ...), so the same call reads a local folder or a bucket. Delivered
+files may sit in nested folders; they are found recursively and folder names
+are never turned into columns. Schemas are declared wherever the layout is
+known; inference is offered only for the jobs that explicitly ask for it.
 """
 
 from __future__ import annotations
@@ -22,14 +23,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     cannot be split, so each file is one task: many files parallelise, one
     huge file does not.
     """
-    return spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
+    return (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(path)
+        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
     )
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """Whole lines as one ``value`` column, blank lines skipped."""
-    return spark.read.text(path).filter(F.col("value") != "")
+    return spark.read.option("recursiveFileLookup", "true").text(path).filter(F.col("value") != "")
 
 
 def read_positional_tsv(spark: SparkSession, path: str, width: int) -> DataFrame:
@@ -41,6 +44,7 @@ def read_positional_tsv(spark: SparkSession, path: str, width: int) -> DataFrame
     schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
     return (
         spark.read.schema(schema)
+        .option("recursiveFileLookup", "true")
         .option("sep", "\t")
         .option("header", "false")
         .option("quote", "")
@@ -71,11 +75,12 @@ def read_csv(
     row there. ``DROPMALFORMED`` skips them and ``FAILFAST`` raises at the
     first one. Malformed-row detection runs on the columns the query needs,
     so callers that act on it must keep every column; see
-    ``quarantine_csv``.
+    ``storeflow.ingest.files.parse_with_quarantine``.
     """
     full = _with_corrupt(schema, corrupt_column) if corrupt_column else schema
     reader = (
         spark.read.schema(full)
+        .option("recursiveFileLookup", "true")
         .option("header", str(header).lower())
         .option("mode", mode)
         .option("sep", sep)
@@ -104,8 +109,10 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | None =
     Lines that are not a whole JSON object keep their text in
     ``corrupt_record`` with every other field NULL.
     """
-    reader = spark.read.option("columnNameOfCorruptRecord", CORRUPT_COLUMN).option(
-        "mode", "PERMISSIVE"
+    reader = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+        .option("mode", "PERMISSIVE")
     )
     if schema is not None:
         reader = reader.schema(_with_corrupt(schema, CORRUPT_COLUMN))
@@ -118,7 +125,7 @@ def read_json_array(spark: SparkSession, path: str, schema: StructType | None =
     A top-level array gives one row per element. Each file is parsed whole
     by one task.
     """
-    reader = spark.read.option("multiLine", "true")
+    reader = spark.read.option("recursiveFileLookup", "true").option("multiLine", "true")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
