@@ -1,7 +1,9 @@
 """File sinks: Parquet, CSV, single-file exports, partitioned layouts, text files.
 
-Every writer overwrites by default, so rerunning a job replaces its output
-instead of duplicating it. Writes run on the executors, one file per task;
+CSV writers keep leading and trailing blanks (Spark trims them on write by
+default) and quote fields holding separators, quotes or line breaks, so a
+read with ``multiLine`` gives back the same text. Every writer overwrites by
+default, so rerunning a job replaces its output instead of duplicating it. Writes run on the executors, one file per task;
 only ``write_single_tsv`` funnels its input through one task, because a
 single output file is its purpose.
 """
@@ -26,7 +28,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", sep: str = ",")
         .option("header", "true")
         .option("sep", sep)
         .option("escape", '"')
-        .option("quoteAll", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
@@ -42,6 +45,8 @@ def write_single_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         .option("header", "true")
         .option("sep", "\t")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
