@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from storeflow.operators import catalog
+from storeflow.schemas import flat_schema
 from storeflow.sinks import files as sinks
 from storeflow.sources import files as sources
 
-EMPLOYEE_SCHEMA = StructType.fromDDL(
+EMPLOYEE_SCHEMA = flat_schema(
     "id int, name string, age int, salary int, address string, nominee string"
 )
 EMPLOYEE_TEXT_SCHEMA = StructType([StructField(f.name, StringType()) for f in EMPLOYEE_SCHEMA.fields])
@@ -105,7 +106,7 @@ def _first_reason(message: str) -> str:
 
 def csv_declared(spark: SparkSession, path: str) -> DataFrame:
     """Employee files read by position with other column names; bad int cells NULL."""
-    schema = StructType.fromDDL(
+    schema = flat_schema(
         "emp_id int, full_name string, age_years int, pay int, home string, heir string"
     )
     return sources.read_csv(spark, path, schema, mode="PERMISSIVE")

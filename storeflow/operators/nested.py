@@ -10,10 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-PRODUCT_STRUCT = "struct<id:bigint,name:string,features:struct<RAM:string,storage:string>,tags:array<string>>"
-FEED_SCHEMA = StructType.fromDDL(f"products array<{PRODUCT_STRUCT}>")
+# products array<struct<id bigint, name string, features struct<RAM string,
+# storage string>, tags array<string>>>; other fields of a body are ignored.
+FEATURES = StructType([StructField("RAM", StringType()), StructField("storage", StringType())])
+PRODUCT = StructType(
+    [
+        StructField("id", LongType()),
+        StructField("name", StringType()),
+        StructField("features", FEATURES),
+        StructField("tags", ArrayType(StringType())),
+    ]
+)
+FEED_SCHEMA = StructType([StructField("products", ArrayType(PRODUCT))])
 _PARSE_SCHEMA = StructType(list(FEED_SCHEMA.fields) + [StructField("_invalid", StringType())])
 
 
