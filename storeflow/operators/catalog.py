@@ -69,17 +69,26 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_fields(lines: DataFrame) -> DataFrame:
-    """Good lines split into the twelve catalogue columns, raw type kept as ``raw_type``."""
+def split_fields_keyed(lines: DataFrame) -> DataFrame:
+    """Good lines split into the twelve catalogue columns, keeping the line's position.
+
+    ``type`` is the raw field, before any imputation. ``file_name`` and
+    ``line_no`` are kept when the input has them.
+    """
     good = content_lines(lines).filter(F.col("field_count") == FIELD_COUNT)
     parts = fields(F.col("line"))
-    cols = []
+    cols = [c for c in ("file_name", "line_no") if c in lines.columns]
     for i, name in enumerate(CATALOG_COLUMNS):
         value = F.get(parts, i)
         cols.append((strict_int(value) if name in INT_FIELDS else value).alias(name))
     return good.select(*cols)
 
 
+def split_fields(lines: DataFrame) -> DataFrame:
+    """Good lines split into the twelve catalogue columns; ``type`` is still raw."""
+    return split_fields_keyed(lines).select(*CATALOG_COLUMNS)
+
+
 def imputed_type(raw_type: Column, duration: Column) -> Column:
     """Keep an allowed type; otherwise a duration in minutes means a movie, else a show."""
     return (
