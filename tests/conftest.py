@@ -48,3 +48,13 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    return str(data_root / "odd")
+
+
+@pytest.fixture()
+def scratch(tmp_path) -> str:
+    return str(tmp_path)
