@@ -1,8 +1,9 @@
 """The silver star join: sales joined to customers, products, stores and sellers.
 
 Join strategy. Products, stores and the sales team are bounded dimension
-tables; they are broadcast after a row-count check (``bounded_broadcast``)
-and otherwise fall back to a shuffled join. Customers grow with the sales,
+tables; they are broadcast after a row-count check (``bounded_broadcasts``,
+one small job for all of a join's dimensions) and otherwise fall back to a
+shuffled join. Customers grow with the sales,
 so they are never broadcast: the sales are hash-shuffled on ``customer_id``
 once, and adaptive execution splits a hot customer (such as the walk-in
 account) across tasks. Dimensions that only filter the fact are joined
@@ -16,6 +17,8 @@ key, so a sale appears at most once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,15 +88,22 @@ SALES_TEAM_MART_COLUMNS = [
 ]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
+def bounded_broadcasts(*frames: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
+    """Mark each frame for broadcast only when it provably holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Larger inputs are returned
-    unchanged and joined by shuffle.
+    One small job counts every frame at once, reading at most
+    ``max_rows + 1`` rows of each. Larger frames are returned unchanged, so
+    they are joined by shuffle instead.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    probes = [f.limit(max_rows + 1).select(F.lit(i).alias("_probe")) for i, f in enumerate(frames)]
+    counted = reduce(DataFrame.unionAll, probes).groupBy("_probe").count().collect()
+    sizes = {row["_probe"]: row["count"] for row in counted}
+    return [F.broadcast(f) if sizes.get(i, 0) <= max_rows else f for i, f in enumerate(frames)]
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``bounded_broadcasts`` for a single frame."""
+    return bounded_broadcasts(df, max_rows=max_rows)[0]
 
 
 def customer_side(customers: DataFrame) -> DataFrame:
@@ -167,12 +177,15 @@ def wide_join(
 
     Unmatched and NULL keys drop the sale; repeated keys multiply it.
     """
+    sellers, prods, shops = bounded_broadcasts(
+        team_side(team), product_side(products), store_side(stores)
+    )
     joined = (
         sales.select(*SALES_COLUMNS)
-        .join(bounded_broadcast(team_side(team)), "sales_person_id")
+        .join(sellers, "sales_person_id")
         .join(customer_side(customers), "customer_id")
-        .join(bounded_broadcast(product_side(products)), "product_name")
-        .join(bounded_broadcast(store_side(stores)), "store_id")
+        .join(prods, "product_name")
+        .join(shops, "store_id")
     )
     return joined.select(*WIDE_COLUMNS)
 
@@ -195,11 +208,12 @@ def wide_join_fixed(
 ) -> DataFrame:
     """The wide join with each dimension first reduced to one row per key."""
     cust, prod, store = fixed_dimensions(customers, products, stores)
+    sellers, prods, shops = bounded_broadcasts(team_side(team), product_side(prod), store)
     joined = (
         sales.select(*SALES_COLUMNS)
-        .join(bounded_broadcast(team_side(team)), "sales_person_id")
-        .join(bounded_broadcast(product_side(prod)), "product_name")
-        .join(bounded_broadcast(store), "store_id")
+        .join(sellers, "sales_person_id")
+        .join(prods, "product_name")
+        .join(shops, "store_id")
         .join(cust, "customer_id")
     )
     return joined.select(*WIDE_COLUMNS)
@@ -253,10 +267,11 @@ def matched_sales_weighted(
             F.col("id").alias("store_id")
         ).distinct().withColumn("_ns", F.lit(1).cast("bigint"))
     sellers = team.select(F.col("id").alias("sales_person_id")).distinct()
+    sellers, prod, store = bounded_broadcasts(sellers, prod, store)
     return (
-        sales.join(bounded_broadcast(sellers), "sales_person_id", "left_semi")
-        .join(bounded_broadcast(prod), "product_name")
-        .join(bounded_broadcast(store), "store_id")
+        sales.join(sellers, "sales_person_id", "left_semi")
+        .join(prod, "product_name")
+        .join(store, "store_id")
         .withColumn("_weight", F.col("_np") * F.col("_ns"))
         .drop("_np", "_ns")
     )
