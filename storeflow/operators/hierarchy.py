@@ -4,9 +4,10 @@ Every member points at most at one manager, so the chains form a functional
 graph. All chains are walked together, one step per iteration: each step is
 a join of the current frontier with the (bounded, broadcast) edge table,
 carrying the list of people already visited so a loop is detected the
-moment a chain revisits someone. The walk stops when no chain is still
-moving, which takes at most as many steps as the longest chain. The
-lineage is cut with ``checkpoint()`` every few steps.
+moment a chain revisits someone. Every few steps the state is stored in
+the shared checkpoint folder, which cuts the lineage and is where the walk
+checks whether any chain is still moving; it ends after at most as many
+steps as the longest chain.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeflow.operators.star import bounded_broadcast, one_per_key
+from storeflow.session import checkpointed
 
-CHECKPOINT_EVERY = 8
+# Walk steps between stored stages; a stage is also where the walk checks for the end.
+STEPS_PER_STAGE = 4
 
 
 def manager_edges(team: DataFrame) -> DataFrame:
@@ -52,8 +55,10 @@ def resolve_chains(team: DataFrame, max_steps: int | None = None) -> DataFrame:
         F.lit(False).alias("cycle"),
     )
     for step in range(max_steps):
-        if state.filter(F.col("active")).limit(1).count() == 0:
-            break
+        if step % STEPS_PER_STAGE == 0:
+            state = checkpointed(state, "manager-chains")
+            if state.filter(F.col("active")).isEmpty():
+                break
         nxt = F.col("next")
         ends = nxt.isNull()
         loops = F.coalesce(F.array_contains(F.col("path"), nxt), F.lit(False))
@@ -66,8 +71,6 @@ def resolve_chains(team: DataFrame, max_steps: int | None = None) -> DataFrame:
             moves.alias("active"),
             (F.col("cycle") | (F.col("active") & ~ends & loops)).alias("cycle"),
         )
-        if step % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
-            state = state.checkpoint()
     return state.select(
         "id", F.col("cur").alias("top_id"), F.col("depth").cast("int"), "cycle"
     )

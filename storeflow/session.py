@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -52,3 +52,15 @@ def local_path(uri: str) -> str:
     if uri.startswith("file:"):
         return uri[len("file:"):]
     return uri
+
+
+def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
+    """``df`` computed once, written under the shared checkpoint folder and read back.
+
+    Cuts the lineage like ``DataFrame.checkpoint()``, but the plan runs a
+    single time (a reliable RDD checkpoint computes its input twice unless
+    it is cached first), and the stored copy survives lost executors.
+    """
+    path = workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
