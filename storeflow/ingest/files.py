@@ -112,16 +112,18 @@ def csv_declared(spark: SparkSession, path: str) -> DataFrame:
     return sources.read_csv(spark, path, schema, mode="PERMISSIVE")
 
 
-def json_lines(spark: SparkSession, path: str) -> DataFrame:
+def json_lines(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     """JSON-lines deliveries with the union of their fields inferred.
 
     Lines that are not a whole JSON object keep their text in
-    ``corrupt_record``; the products and source columns are always selected
-    with it, so the raw-record column is never queried alone.
+    ``corrupt_record``. The complete parse is written to ``out_dir`` and
+    returned from there, so later queries may select or filter the
+    raw-record column on its own.
     """
     df = sources.read_json_lines(spark, path)
     cols = [c for c in ("products", "source", CORRUPT) if c in df.columns]
-    return df.select(*cols)
+    sinks.write_parquet(df.select(*cols), f"{out_dir}/parsed")
+    return spark.read.parquet(f"{out_dir}/parsed")
 
 
 def json_multiline(spark: SparkSession, path: str) -> DataFrame:

@@ -108,7 +108,7 @@ def test_json_lines_and_array(spark, scratch):
     os.makedirs(f"{scratch}/jl")
     with open(f"{scratch}/jl/feed.json", "w") as fh:
         fh.write(json.dumps(BODIES[0]) + "\n" + json.dumps(BODIES[1], indent=2) + "\n")
-    rows = files.json_lines(spark, f"{scratch}/jl").collect()
+    rows = files.json_lines(spark, f"{scratch}/jl", f"{scratch}/jl-out").collect()
     whole = [r for r in rows if r.corrupt_record is None]
     assert len(whole) == 1 and whole[0].source == "s"
     assert len(rows) == 1 + len(json.dumps(BODIES[1], indent=2).splitlines())
