@@ -101,3 +101,19 @@ def seller_month_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranks = reports.seller_name_month_ranks(reports.seller_store_month_plain(*inputs))
     return reports.seller_month_rank(mart, ranks)
 
+
+
+def customer_rejects_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw customers the corrected rules drop, each with its first failed rule."""
+    return cleaning.select_rejected(cleaning.tag_fixed(RetailTables(spark, tables_dir).customers))
+
+
+def cleaning_row_counts_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows before cleaning, after each corrected rule, and kept."""
+    tagged = cleaning.tag_fixed(RetailTables(spark, tables_dir).customers)
+    return cleaning.rule_row_counts(tagged, cleaning.FIXED_RULES)
+
+
+def store_monthly_sales_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store totals per month over fully matched sales, each sale counted once."""
+    return reports.store_month_totals_fixed(*_inputs(spark, tables_dir))

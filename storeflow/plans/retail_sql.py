@@ -270,3 +270,42 @@ SELECT b.sales_person_id, concat_ws(' ', t.first_name, t.last_name) AS full_name
   CAST(round(b.monthly_sales * 0.01, 2) AS DECIMAL(18,2)) AS incentive
 FROM best b JOIN dim_sales_team t ON b.sales_person_id = t.id
 WHERE b.monthly_sales = b.top OR b.top IS NULL"""
+
+# The corrected rules' tagging, shared by the fixed rejects and row counts.
+_FIXED_TAGGED = CLEAN_CUSTOMERS_FIXED[len("WITH "):CLEAN_CUSTOMERS_FIXED.index("\nSELECT ")]
+
+CUSTOMER_REJECTS_FIXED = f"""WITH {_FIXED_TAGGED}
+SELECT customer_id, first_name, last_name, address, pincode, phone_number, customer_joining_date, reason
+FROM tagged WHERE reason IS NOT NULL"""
+
+_FIXED_STAGES = [
+    "bad_id",
+    "missing_name",
+    "digit_in_name",
+    "no_address_or_pincode",
+    "numeric_address_no_pincode",
+    "no_valid_pincode",
+]
+
+CLEANING_ROW_COUNTS_FIXED = (
+    f"WITH {_FIXED_TAGGED},\n"
+    "stages AS (SELECT * FROM (VALUES "
+    + ", ".join(f"('{s}', {i})" for i, s in enumerate(["input", *_FIXED_STAGES, "kept"]))
+    + """) AS v(stage, stage_order)),
+ranked AS (
+  SELECT CASE reason """
+    + " ".join(f"WHEN '{s}' THEN {i + 1}" for i, s in enumerate(_FIXED_STAGES))
+    + """ END AS reason_order FROM tagged
+)
+SELECT stage, CAST(stage_order AS INTEGER) AS stage_order,
+  CAST((SELECT count(*) FROM ranked WHERE reason_order IS NULL OR
+        reason_order > CASE WHEN stage = 'kept' THEN 99 ELSE stage_order END) AS BIGINT) AS rows_after,
+  CAST(CASE WHEN stage IN ('input', 'kept') THEN 0
+       ELSE (SELECT count(*) FROM ranked WHERE reason_order = stage_order) END AS BIGINT) AS rows_dropped
+FROM stages"""
+)
+
+STORE_MONTHLY_SALES_FIXED = f"""WITH {WIDE_FIXED_CTE}
+SELECT store_id, strftime(sales_date, '%Y-%m') AS sales_month, CAST(sum(total_cost) AS BIGINT) AS monthly_sales,
+  count(*) AS sale_rows
+FROM wide_fixed GROUP BY 1, 2"""

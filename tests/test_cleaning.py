@@ -111,7 +111,15 @@ def test_kept_plus_rejected_is_input(spark, odd_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["clean_customers", "clean_customers_fixed", "customer_rejects", "cleaning_row_counts"]
+    "name",
+    [
+        "clean_customers",
+        "clean_customers_fixed",
+        "customer_rejects",
+        "cleaning_row_counts",
+        "customer_rejects_fixed",
+        "cleaning_row_counts_fixed",
+    ],
 )
 def test_matches_reference_sql(spark, odd_dir, name):
     assert_same(getattr(retail, name)(spark, odd_dir), odd_dir, getattr(retail_sql, name.upper()))

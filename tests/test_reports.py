@@ -144,6 +144,7 @@ def test_fixed_spend_sums_to_matched_total(spark, small_dir):
         "customer_month_total",
         "seller_month_rank",
         "top_customers_per_month",
+        "store_monthly_sales_fixed",
     ],
 )
 def test_matches_reference_sql(spark, odd_dir, name):
