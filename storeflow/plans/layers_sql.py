@@ -17,3 +17,38 @@ UNION ALL SELECT 'customer_mart', count(*) FROM wide
 UNION ALL SELECT 'sales_team_mart', count(*) FROM wide"""
 
 RETAIL_FULL_REFRESH = CUSTOMER_MONTHLY_PURCHASE
+
+# Declared mart columns and their Spark SQL type names.
+_MART_COLUMNS = {
+    "customer_mart": [
+        ("customer_id", "bigint"),
+        ("first_name", "string"),
+        ("last_name", "string"),
+        ("address", "string"),
+        ("pincode", "int"),
+        ("phone_number", "int"),
+        ("sales_date", "date"),
+        ("total_cost", "int"),
+    ],
+    "sales_team_mart": [
+        ("store_id", "bigint"),
+        ("sales_person_id", "bigint"),
+        ("sales_person_first_name", "string"),
+        ("sales_person_last_name", "string"),
+        ("store_manager_name", "string"),
+        ("manager_id", "double"),
+        ("is_manager", "string"),
+        ("sales_person_address", "string"),
+        ("sales_person_pincode", "bigint"),
+        ("sales_date", "date"),
+        ("total_cost", "int"),
+        ("sales_month", "string"),
+    ],
+}
+
+MART_VALIDATION = f"WITH {WIDE_CTE},\nm AS (SELECT *, strftime(sales_date, '%Y-%m') AS sales_month FROM wide)\n" + "\nUNION ALL\n".join(
+    f"SELECT '{mart}' AS mart, '{col}' AS column_name, 'ok' AS status, '{kind}' AS declared_type, "
+    f"'{kind}' AS found_type, count(*) - count({col}) AS bad_values FROM m"
+    for mart, columns in _MART_COLUMNS.items()
+    for col, kind in columns
+)

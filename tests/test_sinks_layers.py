@@ -126,6 +126,6 @@ def test_mart_validation_flags_a_wrong_schema(spark, scratch):
         layers.validate_marts(spark, root, fail=True)
 
 
-@pytest.mark.parametrize("name", ["bronze_refresh", "silver_refresh"])
+@pytest.mark.parametrize("name", ["bronze_refresh", "silver_refresh", "mart_validation"])
 def test_layer_counts(spark, small_dir, name):
     assert_same(getattr(layers, name)(spark, small_dir), small_dir, getattr(layers_sql, name.upper()))
