@@ -67,16 +67,77 @@ def _first_failed(checks: list[tuple[str, Column]]) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
+def require_castable(customer_id="customer_id") -> Column:
+    """The id reads as a 32-bit integer, leniently (``'12.0'`` is 12)."""
+    return lenient_int(customer_id).isNotNull()
+
+
+def require_not_null(*columns: str) -> Column:
+    """Every listed column is present."""
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
+def reject_pattern(pattern: str, *columns: str) -> Column:
+    """No listed column matches ``pattern``."""
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & ~F.col(c).rlike(pattern)
+    return cond
+
+
+def require_any(*columns: str) -> Column:
+    """At least one listed column is present."""
+    cond = F.lit(False)
+    for c in columns:
+        cond = cond | F.col(c).isNotNull()
+    return cond
+
+
+def reject_unrepairable(address="address", pincode="pincode") -> Column:
+    """Not an address that is only a number while the pincode is missing."""
+    numeric = is_true(F.col(address).rlike(NUMERIC_TEXT_PATTERN))
+    return ~(numeric & F.col(pincode).isNull())
+
+
+def replace_placeholder(address: str, pincode_present: Column) -> Column:
+    """A purely numeric address becomes the placeholder when the pincode is usable."""
+    original = F.col(address)
+    numeric = is_true(original.rlike(NUMERIC_TEXT_PATTERN))
+    return F.when(pincode_present & numeric, F.lit(PLACEHOLDER_ADDRESS)).otherwise(original)
+
+
+def require_trailing_code(address: Column) -> Column:
+    """The last comma, blank or hyphen separated piece of the address reads as an integer."""
+    return lenient_int(last_address_piece(address)).isNotNull()
+
+
+def repair_pincode(pincode="pincode", token: Column | None = None) -> Column:
+    """The address code replaces a pincode that is missing, not an integer, or not 6 characters."""
+    pin = F.col(pincode)
+    return F.when(pin.isNull() | lenient_int(pin).isNull() | (F.length(pin) != 6), token).otherwise(pin)
+
+
+def repair_phone(phone="phone_number") -> Column:
+    """Ten zeros replace a phone that is not a 32-bit integer or not 10 characters."""
+    p = F.col(phone)
+    return F.when(lenient_int(p).isNull() | (F.length(p) != 10), F.lit("0000000000")).otherwise(p)
+
+
+def default_date(c="customer_joining_date", default: str = DEFAULT_JOINING_DATE) -> Column:
+    """The date when the text is exactly a valid ``yyyy-MM-dd``, else ``default``."""
+    return F.coalesce(exact_iso_date(c), F.lit(default).cast("date"))
+
+
 def _common_checks() -> list[tuple[str, Column]]:
-    first, last = F.col("first_name"), F.col("last_name")
-    address, pincode = F.col("address"), F.col("pincode")
-    numeric_address = address.rlike(NUMERIC_TEXT_PATTERN)
     return [
-        ("bad_id", lenient_int("customer_id").isNotNull()),
-        ("missing_name", first.isNotNull() & last.isNotNull()),
-        ("digit_in_name", ~first.rlike("[0-9]") & ~last.rlike("[0-9]")),
-        ("no_address_or_pincode", address.isNotNull() | pincode.isNotNull()),
-        ("numeric_address_no_pincode", ~(is_true(numeric_address) & pincode.isNull())),
+        ("bad_id", require_castable("customer_id")),
+        ("missing_name", require_not_null("first_name", "last_name")),
+        ("digit_in_name", reject_pattern("[0-9]", "first_name", "last_name")),
+        ("no_address_or_pincode", require_any("address", "pincode")),
+        ("numeric_address_no_pincode", reject_unrepairable("address", "pincode")),
     ]
 
 
@@ -86,28 +147,16 @@ def tag_plain(raw: DataFrame) -> DataFrame:
     Adds ``_address`` (after the placeholder repair), ``_pincode``, ``_phone``
     and ``_joined`` as the typed values a kept row will carry.
     """
-    address, pincode, phone = F.col("address"), F.col("pincode"), F.col("phone_number")
-    numeric_address = is_true(address.rlike(NUMERIC_TEXT_PATTERN))
-    repaired_address = F.when(
-        lenient_int(pincode).isNotNull() & numeric_address, F.lit(PLACEHOLDER_ADDRESS)
-    ).otherwise(address)
+    repaired_address = replace_placeholder("address", lenient_int("pincode").isNotNull())
     token = last_address_piece(repaired_address)
-    checks = _common_checks() + [("no_trailing_code", lenient_int(token).isNotNull())]
-    pincode_text = F.when(
-        pincode.isNull() | lenient_int(pincode).isNull() | (F.length(pincode) != 6), token
-    ).otherwise(pincode)
-    phone_text = F.when(
-        lenient_int(phone).isNull() | (F.length(phone) != 10), F.lit("0000000000")
-    ).otherwise(phone)
+    checks = _common_checks() + [("no_trailing_code", require_trailing_code(repaired_address))]
     return raw.select(
         *RAW_COLUMNS,
         _first_failed(checks).alias("reason"),
         repaired_address.alias("_address"),
-        lenient_int(pincode_text).alias("_pincode"),
-        lenient_int(phone_text).alias("_phone"),
-        F.coalesce(
-            exact_iso_date("customer_joining_date"), F.lit(DEFAULT_JOINING_DATE).cast("date")
-        ).alias("_joined"),
+        lenient_int(repair_pincode("pincode", token)).alias("_pincode"),
+        lenient_int(repair_phone("phone_number")).alias("_phone"),
+        default_date("customer_joining_date").alias("_joined"),
     )
 
 
@@ -158,25 +207,18 @@ def normalised_phone(c) -> Column:
 
 def tag_fixed(raw: DataFrame) -> DataFrame:
     """Raw customers with ``reason`` under the fixed rules and the repaired values."""
-    address = F.col("address")
     pin = normalised_pincode(F.col("pincode"))
-    code_text = last_address_piece(address)
+    code_text = last_address_piece(F.col("address"))
     code = F.when(code_text.rlike(r"^[0-9]{6}$"), code_text)
-    numeric_address = is_true(address.rlike(NUMERIC_TEXT_PATTERN))
-    repaired_address = F.when(numeric_address & pin.isNotNull(), F.lit(PLACEHOLDER_ADDRESS)).otherwise(
-        address
-    )
     final_pin = F.coalesce(pin, code)
     checks = _common_checks() + [("no_valid_pincode", final_pin.isNotNull())]
     return raw.select(
         *RAW_COLUMNS,
         _first_failed(checks).alias("reason"),
-        repaired_address.alias("_address"),
+        replace_placeholder("address", pin.isNotNull()).alias("_address"),
         final_pin.alias("_pincode"),
         normalised_phone(F.col("phone_number")).alias("_phone"),
-        F.coalesce(
-            exact_iso_date("customer_joining_date"), F.lit(DEFAULT_JOINING_DATE).cast("date")
-        ).alias("_joined"),
+        default_date("customer_joining_date").alias("_joined"),
     )
 
 
