@@ -157,3 +157,20 @@ def catalog_cleaning(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     table = spark.read.parquet(f"{out_dir}/catalog")
     sinks.write_single_tsv(table, f"{out_dir}/export")
     return table
+
+
+def csv_corrupt_capture(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Employee files with a declared schema and the raw text of malformed lines kept alongside.
+
+    Every line gives a row: typed values (NULL where unparsable) and
+    ``corrupt_record`` holding the raw line when the line is malformed. The
+    parse is written whole before it is returned.
+    """
+    parsed = sources.read_csv(spark, path, EMPLOYEE_SCHEMA, corrupt_column=CORRUPT)
+    sinks.write_parquet(parsed, f"{out_dir}/parsed")
+    return spark.read.parquet(f"{out_dir}/parsed")
+
+
+def json_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """JSON-lines records read through a declared schema; undeclared fields are ignored."""
+    return sources.read_json_lines(spark, path, schema).drop(CORRUPT)

@@ -166,6 +166,26 @@ def latest_product_per_name(products: DataFrame) -> DataFrame:
     )
 
 
+def join_sales_team(sales: DataFrame, team_rows: DataFrame) -> DataFrame:
+    """Add the seller's name, address, pincode, manager fields and joining date."""
+    return sales.join(team_rows, "sales_person_id")
+
+
+def join_customer(sales: DataFrame, customer_rows: DataFrame) -> DataFrame:
+    """Add the six customer attributes; the sales are shuffled on ``customer_id``."""
+    return sales.join(customer_rows, "customer_id")
+
+
+def join_product(sales: DataFrame, product_rows: DataFrame) -> DataFrame:
+    """Add the product's expiry date, matching the exact product name."""
+    return sales.join(product_rows, "product_name")
+
+
+def join_store(sales: DataFrame, store_rows: DataFrame) -> DataFrame:
+    """Add the store's address and manager."""
+    return sales.join(store_rows, "store_id")
+
+
 def wide_join(
     sales: DataFrame,
     customers: DataFrame,
@@ -180,13 +200,9 @@ def wide_join(
     sellers, prods, shops = bounded_broadcasts(
         team_side(team), product_side(products), store_side(stores)
     )
-    joined = (
-        sales.select(*SALES_COLUMNS)
-        .join(sellers, "sales_person_id")
-        .join(customer_side(customers), "customer_id")
-        .join(prods, "product_name")
-        .join(shops, "store_id")
-    )
+    joined = join_sales_team(sales.select(*SALES_COLUMNS), sellers)
+    joined = join_customer(joined, customer_side(customers))
+    joined = join_store(join_product(joined, prods), shops)
     return joined.select(*WIDE_COLUMNS)
 
 
@@ -209,14 +225,9 @@ def wide_join_fixed(
     """The wide join with each dimension first reduced to one row per key."""
     cust, prod, store = fixed_dimensions(customers, products, stores)
     sellers, prods, shops = bounded_broadcasts(team_side(team), product_side(prod), store)
-    joined = (
-        sales.select(*SALES_COLUMNS)
-        .join(sellers, "sales_person_id")
-        .join(prods, "product_name")
-        .join(shops, "store_id")
-        .join(cust, "customer_id")
-    )
-    return joined.select(*WIDE_COLUMNS)
+    joined = join_sales_team(sales.select(*SALES_COLUMNS), sellers)
+    joined = join_store(join_product(joined, prods), shops)
+    return join_customer(joined, cust).select(*WIDE_COLUMNS)
 
 
 def customer_mart(wide: DataFrame) -> DataFrame:

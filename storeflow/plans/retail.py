@@ -117,3 +117,11 @@ def cleaning_row_counts_fixed(spark: SparkSession, tables_dir: str) -> DataFrame
 def store_monthly_sales_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store totals per month over fully matched sales, each sale counted once."""
     return reports.store_month_totals_fixed(*_inputs(spark, tables_dir))
+
+
+def seller_month_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sales-team mart row with its seller name's total for that month."""
+    inputs = _inputs(spark, tables_dir)
+    mart = star.sales_team_mart(star.wide_join(*inputs))
+    ranks = reports.seller_name_month_ranks(reports.seller_store_month_plain(*inputs))
+    return reports.seller_month_rank(mart, ranks).drop("rnk")

@@ -309,3 +309,7 @@ STORE_MONTHLY_SALES_FIXED = f"""WITH {WIDE_FIXED_CTE}
 SELECT store_id, strftime(sales_date, '%Y-%m') AS sales_month, CAST(sum(total_cost) AS BIGINT) AS monthly_sales,
   count(*) AS sale_rows
 FROM wide_fixed GROUP BY 1, 2"""
+
+SELLER_MONTH_TOTAL = f"""WITH {_SELLER_RANKED}
+SELECT store_id, sales_person_id, full_name, sales_month, total_cost,
+  CAST(monthly_sales AS BIGINT) AS monthly_sales FROM r"""

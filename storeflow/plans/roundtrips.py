@@ -166,3 +166,24 @@ def layer_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
         StorageTarget(workspace(spark, "layer_publish-store"), "csv"),
     ]
     return publish_layer(spark, tables, targets)
+
+
+def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales read straight from their Parquet folder, types from the file footers."""
+    return sources.read_dataset(spark, f"{tables_dir.rstrip('/')}/fact_sales.parquet", "parquet")
+
+
+def parquet_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales converted from CSV to Parquet: written as CSV, read with the declared schema, written as Parquet."""
+    root = workspace(spark, "parquet_write")
+    _write_sales_csv(RetailTables(spark, tables_dir).sales, f"{root}/csv")
+    from_csv = (
+        spark.read.schema(schemas.SALES)
+        .option("header", "true")
+        .option("multiLine", "true")
+        .option("escape", '"')
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+        .csv(f"{root}/csv")
+    )
+    sinks.write_parquet(from_csv, f"{root}/parquet")
+    return spark.read.parquet(f"{root}/parquet")

@@ -26,3 +26,7 @@ OBJECT_STORE_READ = "SELECT * FROM dim_product"
 JDBC_WRITE = "SELECT * FROM dim_store UNION ALL SELECT * FROM dim_store"
 
 JDBC_READ = "SELECT * FROM fact_sales"
+
+PARQUET_SCAN = "SELECT * FROM fact_sales"
+
+PARQUET_WRITE = "SELECT * FROM fact_sales"

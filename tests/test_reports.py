@@ -145,6 +145,7 @@ def test_fixed_spend_sums_to_matched_total(spark, small_dir):
         "seller_month_rank",
         "top_customers_per_month",
         "store_monthly_sales_fixed",
+        "seller_month_total",
     ],
 )
 def test_matches_reference_sql(spark, odd_dir, name):

@@ -27,6 +27,8 @@ EMBEDDED = {"driver": roundtrips.EMBEDDED_DRIVER}
         "object_store_read",
         "jdbc_write",
         "jdbc_read",
+        "parquet_scan",
+        "parquet_write",
     ],
 )
 def test_round_trips(spark, odd_dir, name):
