@@ -5,8 +5,8 @@ tables; they are broadcast after a row-count check (``bounded_broadcasts``,
 one small job for all of a join's dimensions) and otherwise fall back to a
 shuffled join. Customers grow with the sales,
 so they are never broadcast: the sales are hash-shuffled on ``customer_id``
-once, and adaptive execution splits a hot customer (such as the walk-in
-account) across tasks. Dimensions that only filter the fact are joined
+once, and a hot customer (such as the walk-in account) is salted across
+tasks (``salted_join``). Dimensions that only filter the fact are joined
 before that shuffle, dimensions that multiply rows after it, so the shuffle
 moves as few rows as possible.
 
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeflow.functions.columns import year_month
+from storeflow.session import checkpointed
 
 # Dimensions at or below this many rows are broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -106,6 +107,72 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return bounded_broadcasts(df, max_rows=max_rows)[0]
 
 
+# A join key holding at least this many rows of the larger side is a hot key:
+# its rows are spread over SALT_BUCKETS tasks instead of landing in one.
+HOT_KEY_ROWS = 1_000_000
+SALT_BUCKETS = 64
+# Most hot keys a join splits; beyond this the join is left to adaptive execution.
+MAX_HOT_KEYS = 100_000
+
+
+def _key_list(key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def hot_keys(df: DataFrame, key, min_rows: int) -> DataFrame:
+    """Key values found on at least ``min_rows`` rows, counted with a partial aggregation."""
+    keys = _key_list(key)
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return (
+        df.filter(present)
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .filter(F.col("_rows") >= min_rows)
+        .select(*keys)
+    )
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    key,
+    how: str = "inner",
+    *,
+    min_rows: int | None = None,
+    buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """Join ``big`` to ``small`` on ``key`` (a column or columns), splitting hot keys across tasks.
+
+    Hot keys are found with one partial aggregation over ``big``'s key
+    columns and stored under the checkpoint folder. Rows of ``big`` with a
+    hot key get a salt from a hash of the whole row (deterministic, so a
+    recomputed task gives the same rows); the matching rows of ``small`` are
+    repeated once per salt. All other rows join with salt 0, as in a plain
+    shuffled join. With no hot key, or more than ``MAX_HOT_KEYS``, the plain
+    join is returned.
+    """
+    keys = _key_list(key)
+    min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
+    hot = checkpointed(hot_keys(big, keys, min_rows), "hot-keys")
+    found = hot.limit(MAX_HOT_KEYS + 1).count()
+    if found == 0 or found > MAX_HOT_KEYS:
+        return big.join(small, keys, how)
+    flags = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
+    salted_big = big.join(flags, keys, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0))
+    )
+    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_small = small.join(flags, keys, "left").withColumn("_salt", F.explode(salts))
+    return (
+        salted_big.drop("_hot")
+        .join(salted_small.drop("_hot"), [*keys, "_salt"], how)
+        .drop("_salt")
+    )
+
+
 def customer_side(customers: DataFrame) -> DataFrame:
     return customers.select(
         F.col("customer_id").cast("bigint").alias("customer_id"), *CUSTOMER_COLUMNS
@@ -172,8 +239,12 @@ def join_sales_team(sales: DataFrame, team_rows: DataFrame) -> DataFrame:
 
 
 def join_customer(sales: DataFrame, customer_rows: DataFrame) -> DataFrame:
-    """Add the six customer attributes; the sales are shuffled on ``customer_id``."""
-    return sales.join(customer_rows, "customer_id")
+    """Add the six customer attributes; the sales are shuffled on ``customer_id``.
+
+    Customers grow with the sales and are never broadcast; a hot customer
+    (such as a walk-in account) is split across tasks by ``salted_join``.
+    """
+    return salted_join(sales, customer_rows, "customer_id")
 
 
 def join_product(sales: DataFrame, product_rows: DataFrame) -> DataFrame:

@@ -105,3 +105,10 @@ def test_describe_schema_reports_declared_types(spark, small_dir):
     rows = audits.describe_schema(spark, small_dir).filter("table_name = 'fact_sales'").orderBy("position").collect()
     assert [r.column_name for r in rows] == schemas.SALES.fieldNames()
     assert rows[-1].data_type == "timestamp"
+
+
+def test_orphans_with_hot_customers_salted(spark, odd_dir, monkeypatch):
+    from storeflow.operators import star
+
+    monkeypatch.setattr(star, "HOT_KEY_ROWS", 5)
+    assert_same(audits.orphan_sales(spark, odd_dir), odd_dir, audits_sql.ORPHAN_SALES)

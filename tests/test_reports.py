@@ -6,7 +6,7 @@ import datetime
 from decimal import Decimal
 
 import pytest
-from oracle import assert_same
+from oracle import assert_same, spark_rows
 
 from storeflow import schemas
 from storeflow.functions.columns import percent_of
@@ -155,3 +155,33 @@ def test_matches_reference_sql(spark, odd_dir, name):
 def test_report_is_sorted_descending(spark, small_dir):
     values = [r.Monthly_Purchase for r in retail.customer_monthly_purchase(spark, small_dir).collect()]
     assert values == sorted(values, key=lambda v: (v is None, -(v or 0)))
+
+
+def test_salted_join_matches_plain_join(spark, small_dir, monkeypatch):
+    """With a tiny hot-key threshold the walk-in and other busy customers take the salted path."""
+    inputs = retail._inputs(spark, small_dir)
+    plain = spark_rows(star.wide_join(*inputs))
+    monkeypatch.setattr(star, "HOT_KEY_ROWS", 5)
+    hot = star.hot_keys(inputs[0], "customer_id", 5).count()
+    assert hot > 0
+    salted = star.salted_join(
+        inputs[0].select(*star.SALES_COLUMNS), star.customer_side(inputs[1]), "customer_id", min_rows=5
+    )
+    joined = spark_rows(
+        star.join_store(
+            star.join_product(star.join_sales_team(salted, star.team_side(inputs[4])), star.product_side(inputs[2])),
+            star.store_side(inputs[3]),
+        ).select(*star.WIDE_COLUMNS)
+    )
+    assert joined == plain
+
+
+def test_wide_join_with_hot_customers_salted(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(star, "HOT_KEY_ROWS", 5)
+    assert_same(retail.wide_sales(spark, odd_dir), odd_dir, retail_sql.WIDE_SALES)
+    assert_same(retail.wide_sales_fixed(spark, odd_dir), odd_dir, retail_sql.WIDE_SALES_FIXED)
+
+
+def test_month_totals_with_hot_names_salted(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(star, "HOT_KEY_ROWS", 3)
+    assert_same(retail.customer_month_total(spark, odd_dir), odd_dir, retail_sql.CUSTOMER_MONTH_TOTAL)
