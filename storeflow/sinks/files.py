@@ -37,10 +37,12 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", sep: str = ",")
 def write_single_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Exactly one tab-separated data file with a header line.
 
-    All rows pass through one task; use it for exports meant to be one file.
+    The rows are shuffled into one partition, so the work that produces them
+    stays parallel and only the final write runs as a single task; use it for
+    exports meant to be one file.
     """
     (
-        df.coalesce(1)
+        df.repartition(1)
         .write.mode(mode)
         .option("header", "true")
         .option("sep", "\t")
