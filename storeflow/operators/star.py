@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from storeflow.functions.columns import year_month
 from storeflow.session import checkpointed
 
-# Dimensions at or below this many rows are broadcast to every task.
+# Dimensions at or below this many rows and bytes are broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 SALES_COLUMNS = [
     "customer_id",
@@ -89,17 +90,35 @@ SALES_TEAM_MART_COLUMNS = [
 ]
 
 
-def bounded_broadcasts(*frames: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
-    """Mark each frame for broadcast only when it provably holds at most ``max_rows`` rows.
+def bounded_broadcasts(
+    *frames: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> list[DataFrame]:
+    """Mark each frame for broadcast only when it provably holds at most ``max_rows`` rows
+    and ``max_bytes`` bytes of data.
 
-    One small job counts every frame at once, reading at most
-    ``max_rows + 1`` rows of each. Larger frames are returned unchanged, so
-    they are joined by shuffle instead.
+    One small job measures every frame at once, reading at most
+    ``max_rows + 1`` rows of each and summing the size of each row written
+    as JSON. Larger frames are returned unchanged, so they are joined by
+    shuffle instead.
     """
-    probes = [f.limit(max_rows + 1).select(F.lit(i).alias("_probe")) for i, f in enumerate(frames)]
-    counted = reduce(DataFrame.unionAll, probes).groupBy("_probe").count().collect()
-    sizes = {row["_probe"]: row["count"] for row in counted}
-    return [F.broadcast(f) if sizes.get(i, 0) <= max_rows else f for i, f in enumerate(frames)]
+    probes = [
+        f.limit(max_rows + 1).select(
+            F.lit(i).alias("_probe"), F.octet_length(F.to_json(F.struct(*f.columns))).alias("_bytes")
+        )
+        for i, f in enumerate(frames)
+    ]
+    measured = (
+        reduce(DataFrame.unionAll, probes)
+        .groupBy("_probe")
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("_bytes").alias("bytes"))
+        .collect()
+    )
+    sizes = {row["_probe"]: (row["rows"], row["bytes"] or 0) for row in measured}
+    out = []
+    for i, f in enumerate(frames):
+        rows, size = sizes.get(i, (0, 0))
+        out.append(F.broadcast(f) if rows <= max_rows and size <= max_bytes else f)
+    return out
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -113,23 +132,32 @@ HOT_KEY_ROWS = 1_000_000
 SALT_BUCKETS = 64
 # Most hot keys a join splits; beyond this the join is left to adaptive execution.
 MAX_HOT_KEYS = 100_000
+# Share of rows sampled to find hot keys.
+HOT_KEY_SAMPLE = 0.01
 
 
 def _key_list(key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def hot_keys(df: DataFrame, key, min_rows: int) -> DataFrame:
-    """Key values found on at least ``min_rows`` rows, counted with a partial aggregation."""
+def hot_keys(df: DataFrame, key, min_rows: int, fraction: float = HOT_KEY_SAMPLE) -> DataFrame:
+    """Key values estimated to hold at least ``min_rows`` rows, from a fixed-seed sample.
+
+    Only the sampled key columns are aggregated (partially, before the
+    shuffle). The estimate only decides which keys are salted; a join gives
+    the same rows whichever keys are chosen.
+    """
     keys = _key_list(key)
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
+    sampled = df.select(*keys).filter(present)
+    if fraction < 1.0:
+        sampled = sampled.sample(fraction=fraction, seed=17)
     return (
-        df.filter(present)
-        .groupBy(*keys)
+        sampled.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") >= min_rows)
+        .filter(F.col("_rows") >= max(1.0, min_rows * fraction))
         .select(*keys)
     )
 
@@ -145,8 +173,8 @@ def salted_join(
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``key`` (a column or columns), splitting hot keys across tasks.
 
-    Hot keys are found with one partial aggregation over ``big``'s key
-    columns and stored under the checkpoint folder. Rows of ``big`` with a
+    Hot keys are estimated from a sample of ``big``'s key columns and stored
+    under the checkpoint folder. Rows of ``big`` with a
     hot key get a salt from a hash of the whole row (deterministic, so a
     recomputed task gives the same rows); the matching rows of ``small`` are
     repeated once per salt. All other rows join with salt 0, as in a plain

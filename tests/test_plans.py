@@ -67,3 +67,19 @@ def test_top_k_limits_each_task_before_the_shuffle(spark, small_dir, query):
     with contextlib.redirect_stdout(out):
         df.explain()
     assert "WindowGroupLimit" in out.getvalue() and "Partial" in out.getvalue()
+
+
+def _hinted(df) -> bool:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="extended")
+    return "strategy=broadcast" in out.getvalue()
+
+
+def test_broadcast_only_within_row_and_byte_bounds(spark):
+    from storeflow.operators import star
+
+    small = spark.range(100).selectExpr("id", "repeat('x', 100) AS pad")
+    assert _hinted(star.bounded_broadcast(small))
+    assert not _hinted(star.bounded_broadcast(small, max_rows=99))
+    assert not _hinted(star.bounded_broadcasts(small, max_bytes=1000)[0])

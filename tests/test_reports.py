@@ -162,7 +162,7 @@ def test_salted_join_matches_plain_join(spark, small_dir, monkeypatch):
     inputs = retail._inputs(spark, small_dir)
     plain = spark_rows(star.wide_join(*inputs))
     monkeypatch.setattr(star, "HOT_KEY_ROWS", 5)
-    hot = star.hot_keys(inputs[0], "customer_id", 5).count()
+    hot = star.hot_keys(inputs[0], "customer_id", 5, fraction=1.0).count()
     assert hot > 0
     salted = star.salted_join(
         inputs[0].select(*star.SALES_COLUMNS), star.customer_side(inputs[1]), "customer_id", min_rows=5
