@@ -9,8 +9,10 @@ output after a restart.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from storeflow import schemas
+from storeflow.streaming.runs import finish, trigger_options
 from storeflow.operators import cleaning
 
 
@@ -23,8 +25,8 @@ def customer_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
 
 
 def run_customer_cleaning(
-    spark: SparkSession, landing: str, out_dir: str, checkpoint: str
-) -> None:
+    spark: SparkSession, landing: str, out_dir: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Clean all newly arrived customer files, then stop."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -43,10 +45,10 @@ def run_customer_cleaning(
         customer_stream(spark, landing)
         .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger_options(every))
         .start()
     )
-    query.awaitTermination()
+    return finish(query, every)
 
 
 def cleaned_customers(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -18,9 +18,11 @@ the stored result stays exactly-once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from storeflow import schemas
+from storeflow.streaming.runs import finish, trigger_options
 
 # Exact repeats arrive within this delay of each other.
 REPEAT_DELAY = "1 hour"
@@ -50,16 +52,18 @@ def _batch_writer(table_dir: str, transform=None):
     return write
 
 
-def run_sales_ingest(spark: SparkSession, landing: str, table_dir: str, checkpoint: str) -> None:
+def run_sales_ingest(
+    spark: SparkSession, landing: str, table_dir: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Append every newly delivered distinct sale to the bronze table, then stop."""
     query = (
         deduplicated(sales_stream(spark, landing))
         .writeStream.foreachBatch(_batch_writer(table_dir))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger_options(every))
         .start()
     )
-    query.awaitTermination()
+    return finish(query, every)
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -82,7 +86,9 @@ def _monthly_partials(batch: DataFrame) -> DataFrame:
     )
 
 
-def run_monthly_spend(spark: SparkSession, landing: str, table_dir: str, checkpoint: str) -> None:
+def run_monthly_spend(
+    spark: SparkSession, landing: str, table_dir: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Add each batch's distinct sales to per-customer monthly partial totals, then stop.
 
     Each batch writes one partial row per customer and month it touched.
@@ -94,10 +100,10 @@ def run_monthly_spend(spark: SparkSession, landing: str, table_dir: str, checkpo
         deduplicated(sales_stream(spark, landing))
         .writeStream.foreachBatch(_batch_writer(table_dir, _monthly_partials))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger_options(every))
         .start()
     )
-    query.awaitTermination()
+    return finish(query, every)
 
 
 def monthly_spend(spark: SparkSession, table_dir: str) -> DataFrame:
