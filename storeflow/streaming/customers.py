@@ -27,7 +27,7 @@ def customer_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
 def run_customer_cleaning(
     spark: SparkSession, landing: str, out_dir: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Clean all newly arrived customer files, then stop."""
+    """Clean newly arrived customer files: once (then stop) or every ``every``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tagged = cleaning.tag_plain(batch).persist()

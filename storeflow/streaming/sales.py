@@ -55,7 +55,7 @@ def _batch_writer(table_dir: str, transform=None):
 def run_sales_ingest(
     spark: SparkSession, landing: str, table_dir: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append every newly delivered distinct sale to the bronze table, then stop."""
+    """Append newly delivered distinct sales to the bronze table: once (then stop) or every ``every``."""
     query = (
         deduplicated(sales_stream(spark, landing))
         .writeStream.foreachBatch(_batch_writer(table_dir))
@@ -89,7 +89,7 @@ def _monthly_partials(batch: DataFrame) -> DataFrame:
 def run_monthly_spend(
     spark: SparkSession, landing: str, table_dir: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Add each batch's distinct sales to per-customer monthly partial totals, then stop.
+    """Add each batch's distinct sales to per-customer monthly partial totals.
 
     Each batch writes one partial row per customer and month it touched.
     A sale counts whenever it arrives, however late after its sale date,
