@@ -125,18 +125,25 @@ def name_list(c: Column) -> Column:
 def longest_cast(catalog: DataFrame, k: int = 10) -> DataFrame:
     """Titles with the largest cast, ties kept: ``place`` is one plus the rows ahead.
 
-    The rank filter sits directly on the rank, so each task keeps only its
-    own top rows before the single final ranking step.
+    The cast size of the k-th row comes from a distributed top-k (each task
+    keeps its own k largest). Rows at or above it are then kept where they
+    are, and their place comes from a table with one row per distinct size
+    at the top (at most k rows), so a large group of tied rows never has to
+    meet in one task.
     """
     sized = catalog.select(
         "show_id", "title", F.size(name_list(F.col("cast"))).cast("int").alias("cast_size")
     )
-    w = Window.orderBy(F.col("cast_size").desc())
-    return (
-        sized.withColumn("place", F.rank().over(w))
-        .filter(F.col("place") <= k)
-        .select("show_id", "title", "cast_size", F.col("place").cast("int"))
+    kth = sized.orderBy(F.col("cast_size").desc()).limit(k).agg(F.min("cast_size")).first()[0]
+    if kth is None:
+        return sized.withColumn("place", F.lit(None).cast("int")).limit(0)
+    top = sized.filter(F.col("cast_size") >= kth)
+    sizes = top.groupBy("cast_size").agg(F.count(F.lit(1)).alias("_n"))
+    ahead = Window.orderBy(F.col("cast_size").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    places = sizes.select(
+        "cast_size", (F.lit(1) + F.coalesce(F.sum("_n").over(ahead), F.lit(0))).cast("int").alias("place")
     )
+    return top.join(F.broadcast(places), "cast_size").select("show_id", "title", "cast_size", "place")
 
 
 def split_person_names(catalog: DataFrame) -> DataFrame:

@@ -96,3 +96,12 @@ def test_learned_type_is_accurate(spark, check_dir):
     assert rows[0].held_out_accuracy >= 0.95
     invalid = catalog_plans.invalid_category(spark, check_dir).count()
     assert len(rows) == invalid
+
+
+def test_longest_cast_with_a_large_tie(spark):
+    casts = ["A B, C D"] * 30 + ["A B"] * 10
+    lines = _lines(spark, [_line(show_id=str(i), cast=c) for i, c in enumerate(casts)])
+    rows = catalog.longest_cast(catalog.clean_catalog(lines), k=3).collect()
+    assert len(rows) == 30 and {r.place for r in rows} == {1}
+    rows = catalog.longest_cast(catalog.clean_catalog(lines), k=35).collect()
+    assert len(rows) == 40 and sorted({r.place for r in rows}) == [1, 31]

@@ -60,7 +60,7 @@ def test_sales_are_aggregated_before_the_customer_join(spark, small_dir):
     assert max(partial) > min(join_rows)
 
 
-@pytest.mark.parametrize("query", [retail.top_customers_per_month, catalog.list_column_stats], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("query", [retail.top_customers_per_month], ids=lambda q: q.__name__)
 def test_top_k_limits_each_task_before_the_shuffle(spark, small_dir, query):
     df = query(spark, small_dir)
     out = io.StringIO()
@@ -83,3 +83,10 @@ def test_broadcast_only_within_row_and_byte_bounds(spark):
     assert _hinted(star.bounded_broadcast(small))
     assert not _hinted(star.bounded_broadcast(small, max_rows=99))
     assert not _hinted(star.bounded_broadcasts(small, max_bytes=1000)[0])
+
+
+def test_global_top_k_keeps_ties_without_a_single_task_window(spark, small_dir):
+    text = plan_text(catalog.list_column_stats(spark, small_dir))
+    tree = text.split("\n\n")[0]
+    assert "BroadcastHashJoin" in tree
+    assert "WindowGroupLimit" not in tree
