@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeflow.operators.catalog import ALLOWED_TYPES, name_list
+from storeflow.operators.star import bounded_broadcast
 
 LABELS = ALLOWED_TYPES
 
@@ -68,10 +69,15 @@ def train(rows: DataFrame, key: list[str], label: str = "label") -> tuple[DataFr
 
 
 def predict(rows: DataFrame, key: list[str], table: DataFrame, model: dict) -> DataFrame:
-    """``key`` columns and ``predicted`` label for every row."""
+    """``key`` columns and ``predicted`` label for every row.
+
+    A few tokens (such as the duration unit) occur on a large share of the
+    rows, so the token table, bounded by the vocabulary, is broadcast after a
+    size check rather than joined by a shuffle on the token.
+    """
     scored = (
         row_tokens(rows, key)
-        .join(table, "token", "left")
+        .join(bounded_broadcast(table), "token", "left")
         .groupBy(*key)
         .agg(
             *[
