@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeflow.functions.columns import year_month
@@ -249,16 +249,19 @@ def one_per_key(df: DataFrame, key: str) -> DataFrame:
 
 
 def latest_product_per_name(products: DataFrame) -> DataFrame:
-    """One product per exact name: latest ``updated_date``, then highest id."""
-    w = Window.partitionBy("name").orderBy(
-        F.col("updated_date").desc_nulls_last(), F.col("id").desc_nulls_last()
-    )
-    return (
+    """One product per exact name: latest ``updated_date``, then highest id.
+
+    A grouped ``max`` of a struct led by ``(updated_date, id)``: NULL dates
+    and ids order first, so they lose, and the aggregation combines
+    partially before the shuffle however many rows share a name.
+    """
+    others = [c for c in products.columns if c not in ("name", "updated_date", "id")]
+    picked = (
         products.filter(F.col("name").isNotNull())
-        .withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == 1)
-        .drop("_rn")
+        .groupBy("name")
+        .agg(F.max(F.struct("updated_date", "id", *others)).alias("_row"))
     )
+    return picked.select(*[F.col(f"_row.{c}").alias(c) if c != "name" else F.col("name") for c in products.columns])
 
 
 def join_sales_team(sales: DataFrame, team_rows: DataFrame) -> DataFrame:
