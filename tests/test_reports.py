@@ -185,3 +185,14 @@ def test_wide_join_with_hot_customers_salted(spark, odd_dir, monkeypatch):
 def test_month_totals_with_hot_names_salted(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(star, "HOT_KEY_ROWS", 3)
     assert_same(retail.customer_month_total(spark, odd_dir), odd_dir, retail_sql.CUSTOMER_MONTH_TOTAL)
+
+
+def test_top_customers_keep_every_tie(spark):
+    customers = [(i, "Ada", f"Stone{chr(97 + i % 26)}", f"a {560000 + i}", 560000 + i, 0, D(2021, 1, 1)) for i in range(1, 41)]
+    sales = [(i, 1, "Tea", D(2022, 3, 1), 7, 100 if i <= 25 else 10 + i) for i in range(1, 41)]
+    args = _inputs(spark, sales, customers=customers)
+    rows = reports.top_customers_per_month(*args, k=3).collect()
+    assert len(rows) == 25 and {r.place for r in rows} == {1}
+    rows = reports.top_customers_per_month(*args, k=27).collect()
+    places = sorted((r.place, float(r.spend)) for r in rows)
+    assert len(rows) == 27 and places[-1] == (27, 49.0) and places[-2] == (26, 50.0)
