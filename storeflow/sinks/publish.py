@@ -9,10 +9,10 @@ caching it in executor memory.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storeflow.sinks import files, jdbc
 
@@ -56,16 +56,18 @@ class DatabaseTarget:
 
 
 def publish_layer(
-    spark: SparkSession, tables: dict[str, DataFrame], targets: list
+    spark: SparkSession, tables: dict[str, DataFrame], targets: list, parallel: int = 4
 ) -> DataFrame:
     """Write every table to every target; return ``table_name, target, row_count``.
 
     Counts are taken from the first written file copy, which is also the
-    source for the remaining targets.
+    source for the remaining targets. Tables are published as independent
+    Spark jobs, up to ``parallel`` at a time, so small tables do not leave
+    the cluster idle while one of them is written.
     """
     storage = [t for t in targets if isinstance(t, StorageTarget)]
-    summary = []
-    for name, df in tables.items():
+
+    def publish(name: str, df: DataFrame) -> list[tuple]:
         source = df
         if storage:
             first = storage[0]
@@ -76,9 +78,12 @@ def publish_layer(
                 continue
             target.write(source, name)
         count = source.count()
-        for target in targets:
-            where = target.path(name) if isinstance(target, StorageTarget) else f"{target.url} {name}"
-            summary.append((name, where, count))
-    return spark.createDataFrame(summary, "table_name string, target string, row_count bigint").select(
-        "table_name", "target", F.col("row_count")
-    )
+        return [
+            (name, target.path(name) if isinstance(target, StorageTarget) else f"{target.url} {name}", count)
+            for target in targets
+        ]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        results = list(pool.map(lambda item: publish(*item), tables.items()))
+    summary = [row for rows in results for row in rows]
+    return spark.createDataFrame(summary, "table_name string, target string, row_count bigint")
