@@ -190,7 +190,7 @@ def salted_join(
     flags = F.broadcast(hot.withColumn("_hot", F.lit(True)))
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
     salted_big = big.join(flags, keys, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0))
+        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets)).cast("int")).otherwise(F.lit(0))
     )
     salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     salted_small = small.join(flags, keys, "left").withColumn("_salt", F.explode(salts))
