@@ -70,9 +70,11 @@ def late_sales_audit(sales: DataFrame, days: int = 30) -> DataFrame:
     """Rows arriving per store and arrival month, how many came late, and the worst delay.
 
     A row is late when ``received_at`` is more than ``days`` days after the
-    start of its sale date.
+    start of its sale date. Give ``received_at`` as the stored wall-clock
+    time (``timestamp_ntz``) so months and days do not shift with the
+    session time zone.
     """
-    start = F.col("sales_date").cast("timestamp")
+    start = F.col("sales_date").cast("timestamp_ntz")
     late = F.col("received_at") > start + F.make_interval(days=F.lit(days))
     return sales.groupBy(
         "store_id", year_month("received_at").alias("arrival_month")

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from storeflow.operators import cleaning, hierarchy, quality, sales_stats
-from storeflow.sources.tables import RetailTables
+from storeflow.sources.tables import RetailTables, read_sales_wall_clock
 
 
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +74,8 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame
 
 
 def late_sales_audit(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
-    return sales_stats.late_sales_audit(RetailTables(spark, tables_dir).sales, days)
+    """Late arrivals per store and arrival month, on the stored wall-clock arrival times."""
+    return sales_stats.late_sales_audit(read_sales_wall_clock(spark, tables_dir), days)
 
 
 def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
@@ -25,6 +26,7 @@ _FLAT_TYPES = {
     "double": DoubleType(),
     "date": DateType(),
     "timestamp": TimestampType(),
+    "timestamp_ntz": TimestampNTZType(),
     "boolean": BooleanType(),
 }
 
@@ -64,6 +66,14 @@ SALES = flat_schema(
     "additional_column string, received_at timestamp"
 )
 
+# Sales with the arrival time as stored: a wall-clock time with no zone, for
+# calendar arithmetic that must not depend on the session time zone.
+SALES_WALL_CLOCK = flat_schema(
+    "customer_id bigint, store_id bigint, product_name string, sales_date date, "
+    "sales_person_id bigint, price int, quantity int, total_cost int, "
+    "additional_column string, received_at timestamp_ntz"
+)
+
 LINES = flat_schema("file_name string, line_no bigint, line string")
 
 PRODUCT_FEED = flat_schema("feed_id bigint, received_at timestamp, body string")

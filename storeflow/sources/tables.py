@@ -51,3 +51,8 @@ class RetailTables:
     @property
     def sales(self) -> DataFrame:
         return self._read("fact_sales")
+
+
+def read_sales_wall_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales with ``received_at`` as the stored wall-clock time (no time zone)."""
+    return spark.read.schema(schemas.SALES_WALL_CLOCK).parquet(table_path(tables_dir, "fact_sales"))
