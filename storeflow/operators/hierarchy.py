@@ -19,7 +19,7 @@ from storeflow.operators.star import bounded_broadcast, one_per_key
 from storeflow.session import checkpointed
 
 # Walk steps between stored stages; a stage is also where the walk checks for the end.
-STEPS_PER_STAGE = 4
+STEPS_PER_STAGE = 8
 
 
 def manager_edges(team: DataFrame) -> DataFrame:
