@@ -57,10 +57,12 @@ def describe_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total cost and rows per store and month; every sale counts."""
     return sales_stats.store_monthly_sales(RetailTables(spark, tables_dir).sales)
 
 
 def store_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store and month pairs that have sales."""
     return sales_stats.store_months(RetailTables(spark, tables_dir).sales)
 
 
@@ -70,6 +72,7 @@ def sort_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The first ``n`` sales by arrival time, then a total tie-break."""
     return sales_stats.preview_sales(RetailTables(spark, tables_dir).sales, n)
 
 
@@ -79,14 +82,17 @@ def late_sales_audit(spark: SparkSession, tables_dir: str, days: int = 30) -> Da
 
 
 def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers per store and month."""
     return sales_stats.approx_distinct_customers(RetailTables(spark, tables_dir).sales)
 
 
 def approx_sale_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of sale value per store."""
     return sales_stats.approx_sale_quantiles(RetailTables(spark, tables_dir).sales)
 
 
 def sales_after_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales dated on or after the expiry of the product sold."""
     t = RetailTables(spark, tables_dir)
     return sales_stats.sales_after_expiry(t.sales, t.products)
 

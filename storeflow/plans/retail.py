@@ -50,10 +50,12 @@ def wide_sales_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer mart: eight customer and sale columns, one row per wide row."""
     return star.customer_mart(wide_sales(spark, tables_dir))
 
 
 def sales_team_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales-team mart: store, seller and manager columns with each sale's cost and month."""
     return star.sales_team_mart(wide_sales(spark, tables_dir))
 
 
@@ -68,16 +70,19 @@ def customer_monthly_purchase_fixed(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def spend_by_calendar_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend per full name and month number, years pooled, largest first."""
     return reports.spend_by_calendar_month(*_inputs(spark, tables_dir))
 
 
 def customer_month_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer-mart row with its full name's spend in that month."""
     inputs = _inputs(spark, tables_dir)
     mart = star.customer_mart(star.wide_join(*inputs))
     return reports.customer_month_total(mart, reports.name_month_totals(*inputs))
 
 
 def top_customers_per_month(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The top ``k`` customers by spend in each month, ties kept."""
     return reports.top_customers_per_month(*_inputs(spark, tables_dir), k=k)
 
 
@@ -92,10 +97,12 @@ def sales_incentive_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_incentive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """1% of every month's total for each seller name, one row per store."""
     return reports.monthly_incentive(*_inputs(spark, tables_dir))
 
 
 def seller_month_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sales-team mart row ranked within its seller name by monthly total."""
     inputs = _inputs(spark, tables_dir)
     mart = star.sales_team_mart(star.wide_join(*inputs))
     ranks = reports.seller_name_month_ranks(reports.seller_store_month_plain(*inputs))

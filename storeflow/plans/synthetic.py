@@ -18,6 +18,7 @@ AS_OF = "2023-08-20"
 
 
 def gen_customers(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """As many clean customers as the stored table holds, drawn from ``seed``."""
     n = RetailTables(spark, tables_dir).customers.count()
     return synth.gen_customers(spark, n, seed)
 
@@ -29,11 +30,13 @@ def gen_products(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Data
 
 
 def gen_stores(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """As many stores as the stored table holds, drawn from ``seed``."""
     n = RetailTables(spark, tables_dir).stores.count()
     return synth.gen_stores(spark, n, seed)
 
 
 def gen_sales_team(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """As many salespeople as the stored table holds, drawn from ``seed``."""
     n = RetailTables(spark, tables_dir).sales_team.count()
     return synth.gen_sales_team(spark, n, seed)
 
@@ -77,16 +80,19 @@ def generate_retail_tables(spark: SparkSession, tables_dir: str, seed: int = SEE
 
 
 def inject_nulls(spark: SparkSession, tables_dir: str, p: float = 0.07, seed: int = SEED) -> DataFrame:
+    """A copy of the stores with cells blanked at rate ``p``."""
     return dirty.inject_nulls(read_table(spark, tables_dir, "dim_store"), p, seed)
 
 
 def inject_swaps(spark: SparkSession, tables_dir: str, p: float = 0.07, seed: int = SEED) -> DataFrame:
+    """A copy of the stores with two columns swapped in rows chosen at rate ``p``."""
     return dirty.inject_swaps(read_table(spark, tables_dir, "dim_store"), p, seed)
 
 
 def inject_type_errors(
     spark: SparkSession, tables_dir: str, p: float = 0.07, seed: int = SEED
 ) -> DataFrame:
+    """A copy of the stores with wrong-typed cells at rate ``p``."""
     return dirty.inject_type_errors(read_table(spark, tables_dir, "dim_store"), p, seed)
 
 
