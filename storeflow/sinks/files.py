@@ -56,11 +56,12 @@ def write_single_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def write_partitioned(df: DataFrame, path: str, columns: list[str], mode: str = "overwrite") -> None:
     """Parquet laid out as one directory per value of each column, in the given order.
 
-    Rows are first shuffled by the layout columns so each directory is
-    written by few tasks instead of every task writing a file into every
-    directory.
+    Rows are rebalanced by the layout columns first: each directory is
+    written by few tasks instead of every task writing into every directory,
+    and adaptive execution splits a directory that holds a very large share
+    of the rows (a busy store in a busy month) over several tasks and files.
     """
-    df.repartition(*[F.col(c) for c in columns]).write.mode(mode).partitionBy(*columns).parquet(path)
+    df.hint("rebalance", *columns).write.mode(mode).partitionBy(*columns).parquet(path)
 
 
 def write_text_files(
