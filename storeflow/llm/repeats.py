@@ -26,6 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeflow.llm.bits import bit_filter, in_filter, maybe_in
 from storeflow.llm.common import same
 from storeflow.llm.hashing import BLANKS, byte_values, chunks, hash_words
 from storeflow.session import checkpointed
@@ -34,9 +35,6 @@ WINDOW, BLOCK = 20, 10
 #: Bits of the anchor filter, which every task holds. When it fills up, more windows than needed are
 #: compared exactly; results stay the same.
 FILTER_BITS = 1 << 28
-#: Bits of the filter of changed documents, which spares the others a shuffle.
-DOCUMENT_BITS = 1 << 26
-PAGE = 1 << 15
 
 GAP = re.compile(r"[ \t-\r]+")
 VALUES = byte_values(BLANKS)
@@ -68,22 +66,6 @@ def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(keys) else order
 
 
-def bit_filter(slots: DataFrame, name: str, bits: int) -> Broadcast:
-    """The numbers in column ``name``, below ``bits``, as a bit set of fixed size for every task."""
-    pages = slots.groupBy(F.floor(F.col(name) / PAGE).cast("int").alias("page")).agg(
-        F.bitmap_construct_agg(F.col(name) % PAGE).alias("bits")
-    )
-    out = np.zeros(bits // 8, np.uint8)
-    for row in pages.toLocalIterator():
-        part = np.frombuffer(row["bits"], np.uint8)
-        out[row["page"] * PAGE // 8 :][: len(part)] = part
-    return slots.sparkSession.sparkContext.broadcast(out)
-
-
-def in_filter(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    return bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 != 0
-
-
 def _anchor_probes(buckets: int) -> Callable[[Packed], Packed]:
     def run(batches: Packed) -> Packed:
         for batch in batches:
@@ -232,13 +214,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     places = checkpointed(
         places.groupBy("_id", "_twin").agg(F.flatten(F.collect_list("_places")).alias("_places")), "repeats"
     )
-    changed = bit_filter(places.select(_slot(F.col("_twin")).alias("slot")), "slot", DOCUMENT_BITS)
-
-    @F.pandas_udf("boolean")
-    def maybe_changed(slots):
-        return slots.__class__(in_filter(changed.value, slots.to_numpy()))
-
-    flagged = rows.withColumn("_maybe", maybe_changed(_slot(F.col("_twin"))))
+    flagged = rows.withColumn("_maybe", maybe_in(places, F.col("_twin"), F.col("_twin")))
     shuffled = flagged.where("_maybe")
     shuffled = shuffled.join(places, same(shuffled, places, ["_id", "_twin"]), "left").select("doc_id", "text", "_places")
     rest = flagged.where("not _maybe").select("doc_id", "text", F.lit(None).cast("array<int>").alias("_places"))
@@ -247,6 +223,3 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         _without_repeats, f"doc_id {kind}, text string, n_words bigint, n_removed bigint"
     )
 
-
-def _slot(twin: Column) -> Column:
-    return F.pmod(twin, F.lit(DOCUMENT_BITS)).cast("bigint")
