@@ -26,7 +26,6 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
         both = now.unionAll(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         above = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        above = checkpointed(above, "edges")
         least = above.groupBy("u").agg(F.min("v").alias("m"))
         below = above.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         now = checkpointed(below.unionAll(least.select("u", F.col("m").alias("v"))).distinct(), "edges")
