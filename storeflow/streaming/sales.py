@@ -5,27 +5,31 @@ Structured Streaming queries with their progress in a checkpoint folder, so
 a stopped job resumes where it left off: files already committed are not
 read again, and a batch that was interrupted is replayed.
 
-Exact repeats of a delivered row carry the same ``received_at``; they are
-removed with ``dropDuplicatesWithinWatermark`` over all columns, so the
-deduplication state only holds rows younger than the arrival watermark
-instead of every row ever seen.
+Each row is stored once, whenever and in whatever file it arrives again. A
+batch drops its own repeats and then the rows that earlier batches stored,
+compared in all columns with NULLs equal. Repeats carry the same
+``received_at``, so only the stored periods that the batch touches are read. No
+row is ever too late.
 
 Every batch is written by ``foreachBatch`` into its own folder named by the
-batch id, with overwrite, so a replayed batch replaces its own output and
-the stored result stays exactly-once.
+batch id, with overwrite, and never compared with that folder. A replayed
+batch therefore replaces its own output.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from storeflow import schemas
+from storeflow.session import checkpointed
 from storeflow.streaming.runs import finish, trigger_options
 
-# Exact repeats arrive within this delay of each other.
-REPEAT_DELAY = "1 hour"
+
+def arrival_period() -> Column:
+    """Thirty days of arrival in UTC, counted from 1970, by which stored rows are laid out."""
+    return F.coalesce(F.floor(F.unix_seconds("received_at") / (30 * 86_400)).cast("int"), F.lit(-1))
 
 
 def sales_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 8) -> DataFrame:
@@ -37,28 +41,42 @@ def sales_stream(spark: SparkSession, landing: str, max_files_per_trigger: int =
     )
 
 
-def deduplicated(stream: DataFrame) -> DataFrame:
-    """Drop exact repeats of a row that arrive within ``REPEAT_DELAY`` of each other."""
-    return stream.withWatermark("received_at", REPEAT_DELAY).dropDuplicatesWithinWatermark(
-        stream.columns
-    )
+def _stored(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.schema(schemas.SALES).parquet(table_dir)
 
 
-def _batch_writer(table_dir: str, transform=None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch if transform is None else transform(batch)
-        out.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+def _create(spark: SparkSession, table_dir: str) -> None:
+    """Lay down an empty batch, so the table can be read before its first row."""
+    empty = spark.createDataFrame([], schemas.SALES)
+    empty.write.mode("overwrite").parquet(f"{table_dir}/batch=-1/period=-1")
 
-    return write
+
+def store_new_rows(batch: DataFrame, batch_id: int, table_dir: str) -> DataFrame:
+    """Store the distinct rows of a batch that no other batch has stored, and return them."""
+    spark = batch.sparkSession
+    rows = checkpointed(batch.distinct(), "sales-batch")
+    periods = [row[0] for row in rows.select(arrival_period()).distinct().collect()]
+    earlier = _stored(spark, table_dir).where((F.col("batch") != batch_id) & F.col("period").isin(periods))
+    new = rows.subtract(earlier.select(*rows.columns))
+    laid_out = new.withColumn("period", arrival_period()).hint("rebalance", "period")
+    laid_out.write.mode("overwrite").partitionBy("period").parquet(
+        f"{table_dir}/batch={batch_id}"
+    )
+    return _stored(spark, table_dir).where(F.col("batch") == batch_id).select(*rows.columns)
 
 
 def run_sales_ingest(
     spark: SparkSession, landing: str, table_dir: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append newly delivered distinct sales to the bronze table: once (then stop) or every ``every``."""
+    _create(spark, table_dir)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        store_new_rows(batch, batch_id, table_dir)
+
     query = (
-        deduplicated(sales_stream(spark, landing))
-        .writeStream.foreachBatch(_batch_writer(table_dir))
+        sales_stream(spark, landing)
+        .writeStream.foreachBatch(add_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(every))
         .start()
@@ -68,7 +86,7 @@ def run_sales_ingest(
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
     """The bronze sales table written by ``run_sales_ingest``."""
-    return spark.read.schema(schemas.SALES).parquet(table_dir).select(*schemas.SALES.fieldNames())
+    return _stored(spark, table_dir).select(*schemas.SALES.fieldNames())
 
 
 def _monthly_partials(batch: DataFrame) -> DataFrame:
@@ -91,14 +109,22 @@ def run_monthly_spend(
 ) -> StreamingQuery:
     """Add each batch's distinct sales to per-customer monthly partial totals.
 
-    Each batch writes one partial row per customer and month it touched.
+    Each batch stores its new rows under ``rows`` and one partial row per
+    customer and month it touched under ``totals``.
     A sale counts whenever it arrives, however late after its sale date,
     because nothing is finalised by event time; ``monthly_spend`` sums the
     partials when read.
     """
+    rows_dir = f"{table_dir}/rows"
+    _create(spark, rows_dir)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        partials = _monthly_partials(store_new_rows(batch, batch_id, rows_dir))
+        partials.write.mode("overwrite").parquet(f"{table_dir}/totals/batch={batch_id}")
+
     query = (
-        deduplicated(sales_stream(spark, landing))
-        .writeStream.foreachBatch(_batch_writer(table_dir, _monthly_partials))
+        sales_stream(spark, landing)
+        .writeStream.foreachBatch(add_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(every))
         .start()
@@ -108,7 +134,7 @@ def run_monthly_spend(
 
 def monthly_spend(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current monthly spend per customer from the stored partial totals."""
-    partials = spark.read.parquet(table_dir)
+    partials = spark.read.parquet(f"{table_dir}/totals")
     return partials.groupBy("customer_id", "Year", "Month").agg(
         F.sum("spend").cast("bigint").alias("spend"),
         F.sum("sale_rows").cast("bigint").alias("sale_rows"),

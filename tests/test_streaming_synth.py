@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from storeflow import schemas
 from storeflow.operators import cleaning, dirty, synth
 from storeflow.sources.tables import RetailTables
+from storeflow.session import checkpointed
+from storeflow.sources.tables import read_table
 from storeflow.streaming import customers as customer_stream
 from storeflow.streaming import sales as sales_stream
 
@@ -42,6 +44,22 @@ def test_sales_stream_restart_stores_each_row_once(spark, scratch):
     assert spark_rows(stored) == spark_rows(expected)
 
 
+def test_unordered_overlapping_files_lose_no_row(spark, scratch, small_dir):
+    """Twenty files in no order of time, a restart, a second delivery of half of them, and a replayed batch."""
+    landing, table, checkpoint = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ck"
+    sales = read_table(spark, small_dir, "fact_sales")
+    sales.repartition(20, "customer_id", "store_id").write.parquet(landing)
+    sales_stream.run_sales_ingest(spark, landing, table, checkpoint)
+    again = sales.where("quantity > 10")
+    again.repartition(5).write.mode("append").parquet(landing)
+    sales_stream.run_sales_ingest(spark, landing, table, checkpoint)
+    expected = spark_rows(sales.distinct())
+    assert spark_rows(sales_stream.read_ingested(spark, table)) == expected
+    last = spark.read.schema(schemas.SALES).parquet(table).where("batch = 0").select(*sales.columns)
+    sales_stream.store_new_rows(checkpointed(last), 0, table)
+    assert spark_rows(sales_stream.read_ingested(spark, table)) == expected
+
+
 def test_monthly_spend_counts_late_rows(spark, scratch):
     landing, table, checkpoint = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ck"
     rows = _sales_rows(0, 10)
