@@ -30,6 +30,18 @@ EMPLOYEE_TEXT_SCHEMA = StructType([StructField(f.name, StringType()) for f in EM
 CORRUPT = sources.CORRUPT_COLUMN
 
 
+def _every_line(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """CSV records with their raw text where malformed, lines without text included.
+
+    Spark's CSV reader skips lines that are empty or blank. They hold none of
+    the fields, so they are added as malformed records.
+    """
+    parsed = sources.read_csv(spark, path, schema, corrupt_column=CORRUPT)
+    empty = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema.fields]
+    blank = sources.read_blank_lines(spark, path).select(*empty, F.col("value").alias(CORRUPT))
+    return parsed.unionByName(blank)
+
+
 def parse_with_quarantine(
     spark: SparkSession, path: str, schema: StructType, out_dir: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -39,7 +51,7 @@ def parse_with_quarantine(
     returns ``(good, quarantined)`` read back from it: good rows typed by
     ``schema``, quarantined rows as the raw ``corrupt_record`` text.
     """
-    parsed = sources.read_csv(spark, path, schema, corrupt_column=CORRUPT)
+    parsed = _every_line(spark, path, schema)
     flagged = parsed.withColumn("malformed", F.col(CORRUPT).isNotNull())
     sinks.write_parquet(flagged, f"{out_dir}/parsed", partition_by=["malformed"])
     table = spark.read.parquet(f"{out_dir}/parsed")
@@ -84,13 +96,16 @@ def csv_failfast(spark: SparkSession, path: str) -> DataFrame:
     """Strictly validate employee files: parse everything, stop at the first malformed row.
 
     Returns one row: ``ok`` and, when the read stopped, the error it stopped
-    with. The full parse runs on the executors through the no-op sink.
+    with. Any error other than a malformed record is raised as it is. The
+    full parse runs on the executors through the no-op sink.
     """
     strict = sources.read_csv(spark, path, EMPLOYEE_SCHEMA, mode="FAILFAST")
     try:
         strict.write.format("noop").mode("overwrite").save()
         verdict = (True, None)
     except Exception as err:
+        if "malformed" not in str(err).lower():
+            raise
         verdict = (False, _first_reason(str(err)))
     return spark.createDataFrame([verdict], "ok boolean, error string")
 
@@ -100,8 +115,8 @@ def _first_reason(message: str) -> str:
     lines = [line.strip() for line in message.splitlines() if line.strip()]
     for line in lines:
         if "Malformed" in line or "FAILFAST" in line:
-            return line[:500]
-    return lines[0][:500] if lines else ""
+            return line
+    return lines[0] if lines else ""
 
 
 def csv_declared(spark: SparkSession, path: str) -> DataFrame:
@@ -166,7 +181,7 @@ def csv_corrupt_capture(spark: SparkSession, path: str, out_dir: str) -> DataFra
     ``corrupt_record`` holding the raw line when the line is malformed. The
     parse is written whole before it is returned.
     """
-    parsed = sources.read_csv(spark, path, EMPLOYEE_SCHEMA, corrupt_column=CORRUPT)
+    parsed = _every_line(spark, path, EMPLOYEE_SCHEMA)
     sinks.write_parquet(parsed, f"{out_dir}/parsed")
     return spark.read.parquet(f"{out_dir}/parsed")
 

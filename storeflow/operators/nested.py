@@ -1,14 +1,14 @@
 """Nested product deliveries: parse JSON bodies, reach into structs and arrays.
 
 Bodies are parsed with a declared schema by ``from_json`` inside the scan's
-projection, so parsing is a narrow, code-generated step. A body that is not
-valid JSON keeps its text in a raw-record field and is quarantined instead
-of turning into an empty row.
+projection, so parsing is a narrow, code-generated step. Whether a body is
+valid JSON is decided apart from the declared types: a mistyped field becomes
+NULL, while a body that is no JSON at all is quarantined.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
@@ -24,22 +24,24 @@ PRODUCT = StructType(
     ]
 )
 FEED_SCHEMA = StructType([StructField("products", ArrayType(PRODUCT))])
-_PARSE_SCHEMA = StructType(list(FEED_SCHEMA.fields) + [StructField("_invalid", StringType())])
+
+
+def is_json(body: Column) -> Column:
+    """Whether a text is exactly one JSON value, whatever its types; blank texts and text after the value fail."""
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    first, second = (F.try_variant_get(listed, f"$[{i}]", "variant").isNotNull() for i in (0, 1))
+    return F.coalesce(F.try_parse_json(body).isNotNull() & first & ~second, F.lit(False))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Deliveries with ``products`` parsed and ``valid`` telling whether the body is JSON."""
-    parsed = F.from_json(
-        F.col("body"),
-        _PARSE_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_invalid"},
-    )
+    parsed = F.from_json(F.col("body"), FEED_SCHEMA, {"mode": "PERMISSIVE"})
     return feed.select(
         "feed_id",
         "received_at",
         "body",
         parsed.getField("products").alias("products"),
-        (parsed.getField("_invalid").isNull() & F.col("body").isNotNull()).alias("valid"),
+        is_json(F.col("body")).alias("valid"),
     )
 
 

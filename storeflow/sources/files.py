@@ -35,22 +35,22 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("recursiveFileLookup", "true").text(path).filter(F.col("value") != "")
 
 
+def read_blank_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines without any visible character, empty ones included, as one ``value`` column."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    return lines.filter(F.col("value").rlike(r"^[\x00-\x20]*$"))
+
+
 def read_positional_tsv(spark: SparkSession, path: str, width: int) -> DataFrame:
     """Headerless tab-separated files as ``_c0 .. _c{width-1}`` string columns.
 
-    Extra fields are cut and missing ones are NULL; quoting is off, so a
-    quote character is an ordinary character as in the source files.
+    Every non-empty line gives a row, one of nothing but tabs or blanks too.
+    Extra fields are cut, missing and empty ones are NULL, and a quote is an
+    ordinary character as in the source files.
     """
-    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
-    return (
-        spark.read.schema(schema)
-        .option("recursiveFileLookup", "true")
-        .option("sep", "\t")
-        .option("header", "false")
-        .option("quote", "")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    fields = F.split("value", "\t", -1)
+    lines = read_raw_lines(spark, path)
+    return lines.select(*(F.nullif(F.get(fields, F.lit(i)), F.lit("")).alias(f"_c{i}") for i in range(width)))
 
 
 def _with_corrupt(schema: StructType, corrupt: str) -> StructType:
@@ -135,7 +135,7 @@ def read_dataset(spark: SparkSession, uri: str, fmt: str, **options) -> DataFram
     """Load a CSV or Parquet dataset from any storage location, all part files included."""
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("inferSchema", "true")
+        reader = reader.options(header="true", inferSchema="true", multiLine="true", escape='"')
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load(uri)

@@ -131,3 +131,29 @@ def test_gzip_lines_and_positional_columns(spark, scratch):
     assert cols[1]._c1 == "b" and cols[1]._c2 is None
     assert cols[2]._c11 == "11"
     assert cols[3]._c1 is None and cols[3]._c2 == "y"
+
+
+def test_is_json_looks_at_the_syntax_only(spark):
+    """Bodies made up for the test: mistyped but whole, and blank, cut off or followed by other text."""
+    from storeflow.operators import nested
+
+    good = ['{"products": [{"id": "x1"}]}', '{"products": [{"id": 1.5}]}', ' {"a": null}\n', "[]"]
+    bad = ["", "  ", '{"a": 1} xyz', '{"a": 1}, {"b": 2}', '{"products": [{"id"', None]
+    rows = spark.createDataFrame([(b,) for b in good + bad], "body string")
+    assert [r[0] for r in rows.select(nested.is_json(rows.body)).collect()] == [True] * 4 + [False] * 6
+
+
+def test_lines_without_text_are_accounted_for(spark, scratch):
+    """A made-up delivery with an empty line, one of blanks and one of tabs."""
+    from pathlib import Path
+
+    from storeflow.ingest import files
+
+    Path(scratch, "in").mkdir()
+    Path(scratch, "in", "a.csv").write_text("id,name,age,salary,address,nominee\n1,A,30,10,here,B\n\n   \n2,C,x,1,d,e\n")
+    good, bad = files.parse_with_quarantine(spark, f"{scratch}/in", files.EMPLOYEE_SCHEMA, f"{scratch}/out")
+    assert good.count() == 1
+    assert sorted(r[0] for r in bad.collect()) == ["", "   ", "2,C,x,1,d,e"]
+    Path(scratch, "tsv").mkdir()
+    Path(scratch, "tsv", "a.tsv").write_text("a\tb\n\t\t\n   \n\nc\n")
+    assert files.tsv_gzip_glob(spark, f"{scratch}/tsv").count() == 4
