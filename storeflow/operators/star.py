@@ -17,6 +17,8 @@ key, so a sale appears at most once.
 
 from __future__ import annotations
 
+from operator import or_
+
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -130,8 +132,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 # its rows are spread over SALT_BUCKETS tasks instead of landing in one.
 HOT_KEY_ROWS = 1_000_000
 SALT_BUCKETS = 64
-# Most hot keys a join splits; beyond this the join is left to adaptive execution.
-MAX_HOT_KEYS = 100_000
+# A hot key also holds at least this share of all rows, so there are never more than 100,000 of them.
+HOT_KEY_SHARE = 1e-5
 # Share of rows sampled to find hot keys.
 HOT_KEY_SAMPLE = 0.01
 
@@ -141,7 +143,7 @@ def _key_list(key) -> list[str]:
 
 
 def hot_keys(df: DataFrame, key, min_rows: int, fraction: float = HOT_KEY_SAMPLE) -> DataFrame:
-    """Key values estimated to hold at least ``min_rows`` rows, from a fixed-seed sample.
+    """Key values estimated to hold at least ``min_rows`` rows and ``HOT_KEY_SHARE`` of all, from a fixed-seed sample.
 
     Only the sampled key columns are aggregated (partially, before the
     shuffle). The estimate only decides which keys are salted; a join gives
@@ -154,12 +156,9 @@ def hot_keys(df: DataFrame, key, min_rows: int, fraction: float = HOT_KEY_SAMPLE
     sampled = df.select(*keys).filter(present)
     if fraction < 1.0:
         sampled = sampled.sample(fraction=fraction, seed=17)
-    return (
-        sampled.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") >= max(1.0, min_rows * fraction))
-        .select(*keys)
-    )
+    counted = checkpointed(sampled.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")), "key-counts")
+    total = counted.agg(F.sum("_rows")).first()[0] or 0
+    return counted.filter(F.col("_rows") >= max(1.0, min_rows * fraction, total * HOT_KEY_SHARE)).select(*keys)
 
 
 def salted_join(
@@ -178,19 +177,19 @@ def salted_join(
     hot key get a salt from a hash of the whole row (deterministic, so a
     recomputed task gives the same rows); the matching rows of ``small`` are
     repeated once per salt. All other rows join with salt 0, as in a plain
-    shuffled join. With no hot key, or more than ``MAX_HOT_KEYS``, the plain
-    join is returned.
+    shuffled join. In a left join, rows with a NULL key match nothing and are
+    salted as well. An inner join without hot keys is the plain join.
     """
     keys = _key_list(key)
     min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
     hot = checkpointed(hot_keys(big, keys, min_rows), "hot-keys")
-    found = hot.limit(MAX_HOT_KEYS + 1).count()
-    if found == 0 or found > MAX_HOT_KEYS:
+    if how == "inner" and hot.isEmpty():
         return big.join(small, keys, how)
     flags = F.broadcast(hot.withColumn("_hot", F.lit(True)))
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
+    no_key = reduce(or_, [F.col(k).isNull() for k in keys])
     salted_big = big.join(flags, keys, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets)).cast("int")).otherwise(F.lit(0))
+        "_salt", F.when(F.col("_hot") | no_key, F.pmod(row_hash, F.lit(buckets)).cast("int")).otherwise(F.lit(0))
     )
     salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     salted_small = small.join(flags, keys, "left").withColumn("_salt", F.explode(salts))
