@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeflow.session import checkpointed
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "ord") -> DataFrame:
     """Add the 1-based position of each row in a total ``order``, without one-task windows.
 
     A global ``row_number()`` would move every row into a single task. Here
     the rows are range-partitioned and sorted by ``order`` (a distributed
-    sort); each row's index inside its sorted partition comes from
+    sort) and stored once; each row's index inside its sorted partition comes from
     ``monotonically_increasing_id``, and each partition's offset from a
     running sum over the per-partition row counts, a table with one row per
     partition. ``order`` must be a total order so the sort is deterministic
@@ -24,6 +26,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "ord") -> Data
     tagged = tagged.withColumn(
         "_local", F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     )
+    # Counts and numbers must come from one and the same sort.
+    tagged = checkpointed(tagged, "sorted")
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

@@ -36,8 +36,7 @@ WORDS = [
 STREET_KINDS = ["Road", "Street", "Lane", "Nagar", "Marg", "Path", "Vihar", "Colony"]
 CODE_SEPARATORS = [", ", "-", " "]
 
-# Product name parts: items and pack sizes.
-ITEMS = ["Tea", "Coffee", "Rice", "Soap", "Biscuits", "Honey", "Salt", "Juice", "Oil", "Flour"]
+# Pack sizes in product names.
 SIZES = ["100 g", "250 g", "500 g", "1 kg", "250 ml", "500 ml", "1 L", "Pack of 4"]
 
 _SCALE = float(1 << 53)
@@ -111,12 +110,12 @@ def gen_customers(spark: SparkSession, n: int, seed: int) -> DataFrame:
 
 
 def default_product_names() -> list[str]:
-    """Product names built from brand syllables, an item and a pack size."""
+    """Product names built from syllables and a pack size."""
     return [
-        f"{a.capitalize()}{b} {item} {size}"
+        f"{a.capitalize()}{b} {size}"
         for a in SYLLABLES[:10]
-        for b in SYLLABLES[10:14]
-        for item, size in zip(ITEMS, SIZES * 2)
+        for b in SYLLABLES[10:15]
+        for size in SIZES
     ]
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from storeflow.operators import cleaning, hierarchy, quality, sales_stats
-from storeflow.sources.tables import RetailTables, read_sales_wall_clock
+from storeflow.sources.tables import RetailTables, read_sales_wall_clock, table_path
 
 
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,16 +44,10 @@ def distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def describe_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Column names, types and nullability of the five retail tables as read."""
-    t = RetailTables(spark, tables_dir)
-    frames = {
-        "fact_sales": t.sales,
-        "dim_product": t.products,
-        "dim_store": t.stores,
-        "dim_sales_team": t.sales_team,
-        "dim_customer": t.customers,
-    }
-    return quality.describe_schema(spark, {name: df.schema for name, df in frames.items()})
+    """Column names, types and nullability of the five retail tables as their stored files have them."""
+    names = ("fact_sales", "dim_product", "dim_store", "dim_sales_team", "dim_customer")
+    found = {name: spark.read.parquet(table_path(tables_dir, name)).schema for name in names}
+    return quality.describe_schema(spark, found)
 
 
 def store_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
