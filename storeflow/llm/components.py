@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storeflow.session import checkpointed
 
 
-def connected_components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
+def connected_components(edges: DataFrame, left: str = "a", right: str = "b", turns: int | None = None) -> DataFrame:
     """``node`` and ``component``, the smallest node it can reach, for every node on an edge.
 
     Edges are rewired in turns, neighbours above a node to its smallest
@@ -16,23 +16,32 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
     to the smallest node of its component. Every turn is a grouped minimum,
     combined before the shuffle, and a join that Spark may split, so a node
     with very many edges is no obstacle. Self-loops and nulls are ignored.
+
+    With ``turns``, only so many are taken. Nodes of one component may then
+    still have different labels, but nodes with one label are connected.
     """
     pairs = edges.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("u"), F.least(left, right).alias("v")
     )
     now = checkpointed(pairs.distinct(), "edges")
     state = None
-    while True:
+    while turns != 0:
         both = now.unionAll(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         above = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = above.groupBy("u").agg(F.min("v").alias("m"))
         below = above.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         now = checkpointed(below.unionAll(least.select("u", F.col("m").alias("v"))).distinct(), "edges")
+        if turns:
+            turns -= 1
+            continue
         row = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if tuple(row) == state:
             break
         state = tuple(row)
-    return now.select(F.col("u").alias("node"), F.col("v").alias("component")).unionAll(
-        now.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    reached = now.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
+    return reached.unionAll(
+        now.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct().join(
+            now.select(F.col("u").alias("node")), "node", "left_anti"
+        )
     )

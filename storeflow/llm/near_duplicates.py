@@ -34,7 +34,9 @@ SHINGLE = 5
 SIMILARITY = 75
 CHUNKS, CHUNK_SIZE = 8, 4
 #: The documents that a bucket is compared with grow by this factor from round to round.
-GROWTH = 8
+GROWTH = 32
+#: Turns spent on connecting links between rounds, which only saves comparisons.
+TURNS = 2
 
 VALUES = byte_values(BLANKS, fold=True)
 #: Each odd factor puts the shingles in an order of its own.
@@ -133,10 +135,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         pairs = buckets.join(hubs, "key").where("of != _of").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
         found = _similar(pairs.distinct(), sets)
         links = checkpointed(found if links is None else links.unionAll(found), "links")
-        groups = checkpointed(connected_components(links), "groups")
+        groups = checkpointed(connected_components(links, turns=TURNS), "groups")
         buckets = _open_buckets(buckets, hubs, groups)
         hubs_per_bucket *= GROWTH
-    if links is None:
+    if links is not None:
+        groups = connected_components(links)
+    else:
         groups = met.select(F.col("id").alias("node"), F.col("id").alias("component"))
     first = classes.join(groups, F.col("id") == F.col("node"), "left").select(
         F.col("mark").alias("_mark"), F.coalesce("component", "id").alias("_component")
@@ -158,7 +162,6 @@ def _open_buckets(buckets: DataFrame, hubs: DataFrame, groups: DataFrame) -> Dat
     rest = rest.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "key", "id", F.coalesce("component", "id").alias("of")
     )
-    rest = checkpointed(rest, "rest")
     apart = rest.groupBy("key").agg(F.min("of").alias("_low"), F.max("of").alias("_high")).where("_low != _high")
     return checkpointed(rest.join(apart.select("key"), "key"), "buckets")
 

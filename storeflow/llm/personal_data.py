@@ -105,7 +105,7 @@ def describe(text: str, span: Span) -> list[float]:
         len(runs), max(map(len, runs), default=0), body.count("."), body.count("-") + body.count(" "),
         body.startswith("+"), "(" in body, luhn(body) if digits else 0, sum(c in "abcdefABCDEF" for c in body) / len(body),
         before[-1:] in ("'", '"'), "=" in before or ":" in before, after[:1] in ("'", '"'), before[-1:].isspace(),
-    ]
+    ]
 
 
 def certain(text: str, span: Span, known: list[Span]) -> int | None:
