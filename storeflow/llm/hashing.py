@@ -18,7 +18,7 @@ _SHIFT = np.uint64(29)
 BLANKS = bytes([0x20, *range(0x09, 0x0E)])
 NOT_LETTERS = bytes(c for c in range(128) if not chr(c).isalpha())
 #: Bytes of text that are hashed at once; a longer text is still taken whole.
-CHUNK = 4_000_000
+CHUNK = 400_000
 
 
 def byte_values(gaps: bytes, fold: bool = False) -> np.ndarray:
