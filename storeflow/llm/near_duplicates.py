@@ -21,11 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeflow.llm.bits import maybe_in
-from storeflow.llm.components import connected_components
+from storeflow.llm.components import downward, labels, rewired, straightened
 from storeflow.llm.hashing import BLANKS, PLACES, byte_values, chunks, hash_words, mix
 from storeflow.session import checkpointed
 
@@ -33,8 +33,8 @@ SHINGLE = 5
 #: Percent of common shingles from which two documents are linked.
 SIMILARITY = 75
 CHUNKS, CHUNK_SIZE = 8, 4
-#: The documents that a bucket is compared with grow by this factor from round to round.
-GROWTH = 32
+#: Documents that a bucket is compared with in the second round. From then on they grow by this factor.
+HUBS = 32
 #: Turns spent on connecting links between rounds, which only saves comparisons.
 TURNS = 2
 
@@ -51,7 +51,8 @@ def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
         for first, last in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist()):
             n = last - first
             if n >= SHINGLE:
-                yield np.unique(hashes[first : last - SHINGLE + 1])
+                ordered = np.sort(hashes[first : last - SHINGLE + 1])
+                yield ordered[np.diff(ordered, prepend=~ordered[:1]) != 0]
             elif n:
                 yield mix(np.array([(words.hashes[first:last] * PLACES[:n]).sum() + np.uint64(n)], np.uint64))
             else:
@@ -62,7 +63,7 @@ def signature_keys(shingles: np.ndarray) -> np.ndarray:
     """Bucket keys of a set: every chunk of its signature with each place left out once."""
     least = np.full(len(ORDERS), np.iinfo(np.uint64).max)
     for i in range(0, len(shingles), 4096):
-        least = np.minimum(least, mix(shingles[i : i + 4096, None] * ORDERS).min(axis=0))
+        least = np.minimum(least, (shingles[i : i + 4096, None] * ORDERS).min(axis=0))
     places = (least & np.uint64(0xFFFF)).reshape(CHUNKS, CHUNK_SIZE) * PLACES[:CHUNK_SIZE]
     whole = places.sum(axis=1, keepdims=True, dtype=np.uint64)
     chunk = np.arange(1, CHUNKS * CHUNK_SIZE + 1, dtype=np.uint64).reshape(CHUNKS, CHUNK_SIZE)
@@ -125,21 +126,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     held = docs.where(F.col("doc_id").isNotNull() & maybe_in(met, F.col("id"), F.col("doc_id")))
     sets = held.select("doc_id", "text").mapInArrow(_shingles, "id bigint, shingles array<bigint>")
     sets = checkpointed(sets.join(met, "id", "left_semi"), "shingle-sets")
-    links, hubs_per_bucket = None, 1
+    edges, shares, each = None, 1, 1
     while not buckets.isEmpty():
-        turn = F.xxhash64("id", F.lit(hubs_per_bucket))
-        hubs = buckets.groupBy("key", F.pmod(turn, F.lit(hubs_per_bucket)).alias("_share")).agg(
-            F.min_by(F.struct("id", "of"), turn).alias("_hub")
-        )
-        hubs = checkpointed(hubs.select("key", F.col("_hub.id").alias("hub"), F.col("_hub.of").alias("_of")), "hubs")
+        turn = F.xxhash64("id", F.lit(shares))
+        place = F.row_number().over(Window.partitionBy("key", F.pmod(turn, F.lit(shares))).orderBy(turn))
+        hubs = buckets.withColumn("_place", place).where(F.col("_place") <= each)
+        hubs = checkpointed(hubs.select("key", F.col("id").alias("hub"), F.col("of").alias("_of")), "hubs")
         pairs = buckets.join(hubs, "key").where("of != _of").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-        found = _similar(pairs.distinct(), sets)
-        links = checkpointed(found if links is None else links.unionAll(found), "links")
-        groups = checkpointed(connected_components(links, turns=TURNS), "groups")
-        buckets = _open_buckets(buckets, hubs, groups)
-        hubs_per_bucket *= GROWTH
-    if links is not None:
-        groups = connected_components(links)
+        found = downward(_similar(pairs.distinct(), sets))
+        edges = checkpointed(found if edges is None else edges.unionAll(found).distinct(), "edges")
+        for _ in range(TURNS):
+            edges = rewired(edges)
+        buckets = _open_buckets(buckets, hubs, labels(edges))
+        shares, each = shares * each, HUBS
+    if edges is not None:
+        groups = labels(straightened(edges))
     else:
         groups = met.select(F.col("id").alias("node"), F.col("id").alias("component"))
     first = classes.join(groups, F.col("id") == F.col("node"), "left").select(
