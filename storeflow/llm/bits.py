@@ -28,16 +28,25 @@ def in_filter(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 != 0
 
 
-def maybe_in(table: DataFrame, key: Column, value: Column) -> Column:
-    """Whether ``value`` may be among the ``key`` values of ``table``; false only if it is not.
+def key_filter(key: Column, table: DataFrame) -> Broadcast:
+    """The ``key`` values of ``table`` as a bit set of fixed size; a value outside it is not among them."""
+    return bit_filter(table.select(key_slot(key).alias("slot")), "slot", KEY_BITS)
 
-    Lets most rows of a large table skip a join with ``table``. The fuller
-    the set, the more rows take part in vain, but none is lost.
+
+def key_slot(key: Column) -> Column:
+    """The place of a key in a :func:`key_filter`."""
+    return F.pmod(F.xxhash64(key), F.lit(KEY_BITS))
+
+
+def maybe_in(held: Broadcast, value: Column) -> Column:
+    """Whether ``value`` may be among the keys of a :func:`key_filter`; false only if it is not.
+
+    Lets most rows of a large table skip a join. The fuller the set, the more
+    rows take part in vain, but none is lost.
     """
-    slots = bit_filter(table.select(F.pmod(F.xxhash64(key), F.lit(KEY_BITS)).alias("slot")), "slot", KEY_BITS)
 
     @F.pandas_udf("boolean")
-    def held(slot):
-        return slot.__class__(in_filter(slots.value, slot.to_numpy()))
+    def check(slot):
+        return slot.__class__(in_filter(held.value, slot.to_numpy()))
 
-    return held(F.pmod(F.xxhash64(value), F.lit(KEY_BITS)))
+    return check(key_slot(value))

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 _random = np.random.default_rng(20240229)
 #: Odd numbers, one for each place in a window; a window of more words starts over.
@@ -19,6 +20,8 @@ BLANKS = bytes([0x20, *range(0x09, 0x0E)])
 NOT_LETTERS = bytes(c for c in range(128) if not chr(c).isalpha())
 #: Bytes of text that are hashed at once; a longer text is still taken whole.
 CHUNK = 400_000
+#: Bytes whose hashes are summed at once.
+PIECE = 1 << 16
 
 
 def byte_values(gaps: bytes, fold: bool = False) -> np.ndarray:
@@ -66,14 +69,18 @@ def hash_words(texts: list[str | None], values: np.ndarray) -> Words:
     raw = [(t or "").encode() for t in texts]
     data = b"\n".join(raw) + b"\n"
     begins = np.cumsum([0, *(len(r) + 1 for r in raw)])
-    each = values[np.frombuffer(data, np.uint8)]
-    inside = each != 0
-    change = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    codes = np.frombuffer(data, np.uint8)
+    change = np.flatnonzero(np.diff((values != 0)[codes], prepend=False, append=False))
     starts, ends = change[::2], change[1::2]
-    if not len(starts):
-        return Words(data, np.zeros(0, np.uint64), starts, ends, np.zeros(len(raw) + 1, np.int64))
-    sums = np.add.reduceat(each * _powers(_BASE, len(each)), starts)
-    hashes = mix(sums * _powers(_UNBASE, len(each))[starts])
+    hashes = np.zeros(len(starts), np.uint64)
+    # Words are hashed piece by piece, so a very long text needs little more memory than its words.
+    cuts = np.unique(np.searchsorted(starts, [*range(0, len(data), PIECE), len(data)]))
+    pieces = [(a, b, starts[a], ends[b - 1]) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
+    longest = max((end - start for _, _, start, end in pieces), default=1)
+    up, down = _powers(_BASE, longest), _powers(_UNBASE, longest)
+    for a, b, start, end in pieces:
+        at = starts[a:b] - start
+        hashes[a:b] = mix(np.add.reduceat(values[codes[start:end]] * up[: end - start], at) * down[at])
     return Words(data, hashes, starts, ends, np.searchsorted(starts, begins))
 
 
@@ -87,3 +94,8 @@ def chunks(texts: list[str | None], size: int = CHUNK) -> Iterator[tuple[int, in
             first, total = i + 1, 0
     if first < len(texts):
         yield first, len(texts)
+
+
+def release_memory() -> None:
+    """Give memory that Arrow no longer uses back to the system; workers stay alive between stages."""
+    pa.default_memory_pool().release_unused()

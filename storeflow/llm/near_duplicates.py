@@ -24,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeflow.llm.bits import maybe_in
+from storeflow.llm.bits import key_filter, maybe_in
 from storeflow.llm.components import downward, labels, rewired, straightened
-from storeflow.llm.hashing import BLANKS, PLACES, byte_values, chunks, hash_words, mix
+from storeflow.llm.hashing import BLANKS, PLACES, byte_values, chunks, hash_words, mix, release_memory
 from storeflow.session import checkpointed
 
 SHINGLE = 5
@@ -82,6 +82,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
             ["doc_id", "n_shingles", "mark", "keys"],
         )
+    release_memory()
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +124,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Until documents are connected, each is a component of its own.
     buckets = checkpointed(entries.join(shared, "key").select("key", "id", F.col("id").alias("of")), "buckets")
     met = checkpointed(buckets.select("id").distinct(), "met")
-    held = docs.where(F.col("doc_id").isNotNull() & maybe_in(met, F.col("id"), F.col("doc_id")))
+    held = docs.where(F.col("doc_id").isNotNull() & maybe_in(key_filter(F.col("id"), met), F.col("doc_id")))
     sets = held.select("doc_id", "text").mapInArrow(_shingles, "id bigint, shingles array<bigint>")
     sets = checkpointed(sets.join(met, "id", "left_semi"), "shingle-sets")
     edges, shares, each = None, 1, 1

@@ -26,9 +26,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeflow.llm.bits import bit_filter, in_filter, maybe_in
+from storeflow.llm.bits import bit_filter, in_filter, key_filter, key_slot, maybe_in
 from storeflow.llm.common import same
-from storeflow.llm.hashing import BLANKS, byte_values, chunks, hash_words
+from storeflow.llm.hashing import BLANKS, byte_values, chunks, hash_words, release_memory
 from storeflow.session import checkpointed
 
 WINDOW, BLOCK = 20, 10
@@ -89,6 +89,7 @@ def _anchor_probes(buckets: int) -> Callable[[Packed], Packed]:
                         "marks": np.packbits(np.column_stack([block, again]), axis=1)[:, 0],
                     },
                 )
+        release_memory()
 
     return run
 
@@ -143,6 +144,7 @@ def _window_probes(buckets: int, anchors: Broadcast) -> Callable[[Packed], Packe
                     (keys[rows] >> np.uint64(40)).astype(np.int64) % buckets,
                     {"key": np.where(settled, np.uint64(0), keys[rows])} | {n: owner[n][rows] for n in OWNER},
                 )
+        release_memory()
 
     return run
 
@@ -185,6 +187,22 @@ def _without_repeats(batches: Packed) -> Packed:
             [*batch.columns[:-2], pa.array(kept, pa.string()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64())],
             [*names, "text", "n_words", "n_removed"],
         )
+    release_memory()
+
+
+def _untouched(held: Broadcast) -> Callable[[Packed], Packed]:
+    """The result for documents that surely have no repeats; the others are left out."""
+
+    def run(batches: Packed) -> Packed:
+        def free() -> Packed:
+            for batch in batches:
+                rest = batch.filter(pa.array(~in_filter(held.value, batch.column(1).to_numpy())))
+                none = pa.nulls(rest.num_rows, pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([rest.column(0), rest.column(2), none], ["doc_id", "text", "_places"])
+
+        return _without_repeats(free())
+
+    return run
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -214,12 +232,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     places = checkpointed(
         places.groupBy("_id", "_twin").agg(F.flatten(F.collect_list("_places")).alias("_places")), "repeats"
     )
-    flagged = rows.withColumn("_maybe", maybe_in(places, F.col("_twin"), F.col("_twin")))
-    shuffled = flagged.where("_maybe")
+    held = key_filter(F.col("_twin"), places)
+    shuffled = rows.where(maybe_in(held, F.col("_twin")))
     shuffled = shuffled.join(places, same(shuffled, places, ["_id", "_twin"]), "left").select("doc_id", "text", "_places")
-    rest = flagged.where("not _maybe").select("doc_id", "text", F.lit(None).cast("array<int>").alias("_places"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return shuffled.unionAll(rest).mapInArrow(
-        _without_repeats, f"doc_id {kind}, text string, n_words bigint, n_removed bigint"
-    )
-
+    result = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, n_words bigint, n_removed bigint"
+    rest = rows.select("doc_id", key_slot(F.col("_twin")).alias("_slot"), "text").mapInArrow(_untouched(held), result)
+    return shuffled.mapInArrow(_without_repeats, result).unionAll(rest)
