@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from storeflow.llm.bits import bit_filter, in_filter, key_filter, key_slot, maybe_in
 from storeflow.llm.common import same
-from storeflow.llm.hashing import BLANKS, byte_values, chunks, hash_words, release_memory
+from storeflow.llm.hashing import BLANKS, byte_values, chunks, hash_words, mix, release_memory
 from storeflow.session import checkpointed
 
 WINDOW, BLOCK = 20, 10
@@ -149,20 +149,32 @@ def _window_probes(buckets: int, anchors: Broadcast) -> Callable[[Packed], Packe
     return run
 
 
-def _repeats(probes: pa.Table) -> pa.Table:
-    """Places where a window starts that also starts earlier, per document."""
-    keys = _joined(probes, "key", "<u8")
-    owner = {name: _joined(probes, name, kind) for name, kind in OWNER.items()}
-    open_ = np.flatnonzero(keys)
-    order, first = _groups(keys[open_])
-    shared = np.repeat(np.diff(first, append=len(order)) > 1, np.diff(first, append=len(order)))
-    open_ = open_[order[shared]]
-    _, late = _later(keys[open_], {n: a[open_] for n, a in owner.items()})
-    rows = np.concatenate([np.flatnonzero(keys == 0), open_[late]])
-    rows = rows[np.lexsort((owner["twin"][rows], owner["id"][rows]))]
-    ids, twins = owner["id"][rows], owner["twin"][rows]
-    new = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (twins[1:] != twins[:-1])])) if len(rows) else rows
-    places = pa.ListArray.from_arrays(pa.array([*new, len(rows)], pa.int32()), pa.array(owner["place"][rows]))
+def _repeats(buckets: int) -> Callable[[pa.Table], pa.Table]:
+    """Places where a window starts that also starts earlier, packed by bucket of documents."""
+
+    def run(probes: pa.Table) -> pa.Table:
+        keys = _joined(probes, "key", "<u8")
+        owner = {name: _joined(probes, name, kind) for name, kind in OWNER.items()}
+        open_ = np.flatnonzero(keys)
+        order, first = _groups(keys[open_])
+        shared = np.repeat(np.diff(first, append=len(order)) > 1, np.diff(first, append=len(order)))
+        open_ = open_[order[shared]]
+        _, late = _later(keys[open_], {n: a[open_] for n, a in owner.items()})
+        rows = np.concatenate([np.flatnonzero(keys == 0), open_[late]])
+        rows = rows[np.lexsort((owner["twin"][rows], owner["id"][rows]))]
+        document = mix(owner["id"][rows].view(np.uint64)) >> np.uint64(32)
+        return pa.Table.from_batches([_dealt(document.astype(np.int64) % buckets, {n: a[rows] for n, a in owner.items()})])
+
+    return run
+
+
+def _by_document(packed: pa.Table) -> pa.Table:
+    """One row per document with all places of its repeats."""
+    owner = {name: _joined(packed, name, kind) for name, kind in OWNER.items()}
+    order = np.lexsort((owner["twin"], owner["id"]))
+    ids, twins = owner["id"][order], owner["twin"][order]
+    new = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (twins[1:] != twins[:-1])])) if len(ids) else order
+    places = pa.ListArray.from_arrays(pa.array([*new, len(ids)], pa.int32()), pa.array(owner["place"][order]))
     return pa.table({"_id": pa.array(ids[new]), "_twin": pa.array(twins[new]), "_places": places})
 
 
@@ -228,10 +240,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     windows = rows.select("_id", "_twin", "text").mapInArrow(
         _window_probes(buckets, anchors), "bucket int, key binary, id binary, twin binary, place binary"
     )
-    places = windows.groupBy("bucket").applyInArrow(_repeats, "_id bigint, _twin bigint, _places array<int>")
-    places = checkpointed(
-        places.groupBy("_id", "_twin").agg(F.flatten(F.collect_list("_places")).alias("_places")), "repeats"
-    )
+    late = windows.groupBy("bucket").applyInArrow(_repeats(buckets), "bucket int, id binary, twin binary, place binary")
+    places = late.groupBy("bucket").applyInArrow(_by_document, "_id bigint, _twin bigint, _places array<int>")
+    places = checkpointed(places, "repeats")
     held = key_filter(F.col("_twin"), places)
     shuffled = rows.where(maybe_in(held, F.col("_twin")))
     shuffled = shuffled.join(places, same(shuffled, places, ["_id", "_twin"]), "left").select("doc_id", "text", "_places")
