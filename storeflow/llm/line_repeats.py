@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeflow.llm.bits import split_by_keys
 from storeflow.llm.common import same
 from storeflow.session import checkpointed
 
@@ -100,7 +101,7 @@ def delete_repeated_lines(docs: DataFrame, run: int = RUN) -> DataFrame:
     document. Texts of fewer than ``run`` lines do not change.
     """
     gone = checkpointed(repeated_lines(docs, run), "repeated-lines")
-    keyed = docs.withColumns({"_id": F.col("doc_id"), "_twin": F.xxhash64("text")})
+    keyed, untouched = split_by_keys(docs.withColumns({"_id": F.col("doc_id"), "_twin": F.xxhash64("text")}), gone, "_twin")
     lines = F.split("text", "\n")
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_lines"))
     joined = keyed.join(gone, same(keyed, gone, ["_id", "_twin"]), "left").select(
@@ -109,4 +110,4 @@ def delete_repeated_lines(docs: DataFrame, run: int = RUN) -> DataFrame:
     text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform("_stay", lambda i: F.get("_all", i)), "\n")
     )
-    return joined.withColumn("text", text).select(*docs.columns)
+    return joined.withColumn("text", text).select(*docs.columns).unionAll(untouched.select(*docs.columns))
