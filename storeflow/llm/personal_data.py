@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from storeflow.llm import boosting
 
-#: Texts that the model learns from, the first by hash of their id, and the most characters of one.
+#: Texts that the model learns from, the first by hash, and the most characters of one.
 SAMPLE_ROWS, SAMPLE_CHARS = 20_000, 50_000
 #: Share of reported proposals that must be right on the part kept back.
 PRECISION = 0.95
@@ -143,9 +143,15 @@ class Detector:
 
 
 def learn_detector(docs: DataFrame) -> Detector | None:
-    """Fit on the certain proposals of a bounded sample of texts; nothing if they are all of one nature."""
-    texts = docs.where(F.col("text").rlike(SIGNS.pattern) & (F.length("text") <= SAMPLE_CHARS)).select("doc_id", "text")
-    sample = texts.orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(SAMPLE_ROWS)
+    """Fit on the certain proposals of a bounded sample of texts; nothing if they are all of one nature.
+
+    The sample is found by its hashes alone, so no task gathers the texts of
+    others. Equal rows count once.
+    """
+    texts = docs.where(F.col("text").rlike(SIGNS.pattern) & (F.length("text") <= SAMPLE_CHARS))
+    texts = texts.select(F.xxhash64("doc_id", "text").alias("turn"), "text")
+    last = texts.select("turn").orderBy("turn").limit(SAMPLE_ROWS).agg(F.max("turn")).first()[0]
+    sample = texts.where(F.col("turn") <= F.lit(last)).dropDuplicates(["turn"]).select("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
