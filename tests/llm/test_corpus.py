@@ -135,6 +135,19 @@ def test_repeated_lines(docs):
         assert (got[i].text or "") == "\n".join(line for p, line in enumerate(lines) if p not in gone), i
 
 
+def test_long_lines_repeat_without_their_neighbours(spark):
+    """Invented texts: paragraphs of 30 words, and two lines that only together are long."""
+    a, b = (" ".join(f"{c}{i}" for i in range(30)) for c in "ab")
+    half = "\n".join(" ".join(f"{c}{i}" for i in range(12)) for c in "cd")
+    rows = [
+        (1, f"one\n{a}\ntwo"), (2, f"three\n{a}\nfour"), (3, b), (4, b), (5, half), (6, half),
+        (7, "short line"), (8, "short line"), (9, f"{b}\n"), (10, f"five\n{half}"), (11, f"e\n{half[:40]}"),
+    ]
+    got = _by_id(line_repeats.delete_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")))
+    changed = {2: "three\nfour", 4: "", 6: "", 9: "", 10: "five"}
+    assert {i: r.text for i, r in got.items()} == dict(rows) | changed
+
+
 def test_near_duplicates(docs):
     got = _by_id(near_duplicates.near_duplicates(docs))
     sets = {}
