@@ -34,7 +34,9 @@ IP = re.compile(r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-SIGNS = re.compile(r"[0-9@=]|[(\[]at[)\]]")
+#: Every format and proposal holds at least one of these characters.
+SIGNS = re.compile(r"[0-9@=:(\[]")
+AT = re.compile(r"(?i)@|[(\[]\s?at\s?[)\]]")
 SECRET = re.compile(r"(?<![\w+/=-])[A-Za-z0-9+/_-]{16,}+={0,2}")
 ASSIGNED = re.compile(r"""(?i)\b(?:token|secret|passw(?:or)?d|pwd|(?:api|access|private)[ _-]?key)\b["']?\s*[:=]\s*["']?([^\s"'<>]{6,})""")
 NAMED = re.compile(r"""(?i)(?:token|secret|passw(?:or)?d|pwd|key)["']?\s*[:=]\s*["']?\Z""")
@@ -87,7 +89,7 @@ def propose(text: str) -> list[Span]:
     found = {(*m.span(), "secret") for m in SECRET.finditer(text) if any(c.isdigit() for c in m[0])}
     found |= {(*m.span(1), "secret") for m in ASSIGNED.finditer(text)}
     found |= {(*m.span(), "number") for m in NUMBER.finditer(text)}
-    if "@" in text or "at)" in text or "at]" in text:
+    if AT.search(text):
         found |= {(*m.span(), "address") for m in ADDRESS.finditer(text)}
     return sorted(found)
 

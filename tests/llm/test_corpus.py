@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storeflow.llm import (
+    boosting,
     bpe,
     components,
     decontamination,
@@ -184,6 +185,21 @@ def test_personal_data_formats():
     assert personal_data.fixed_formats("1" * 50_000 + "@" * 50_000) == []
 
 
+def test_disguised_personal_data_is_found_without_other_signs(spark):
+    """Addresses and passwords are invented; the detector takes every proposal for personal."""
+    texts = {
+        "write to jane [AT] example [DOT] com": "jane [AT] example [DOT] com",
+        "write to jane ( at ) example.com": "jane ( at ) example.com",
+        "password: correcthorse": "correcthorse",
+        "nothing (at all) to find: here": None,
+    }
+    takes_all = personal_data.Detector(boosting.BoostedTrees(5.0), dict.fromkeys(personal_data.PROPOSED, 0.5))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = _by_id(personal_data.find_personal_data(docs, takes_all, ["doc_id"]))
+    for i, (text, span) in enumerate(texts.items()):
+        assert [text[s.start : s.end] for s in got[i].found] == ([span] if span else []), text
+
+
 def test_languages(spark):
     """Two invented languages with letters of their own."""
     rng = random.Random(1)
