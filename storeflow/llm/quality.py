@@ -24,8 +24,8 @@ MAX_REPEATED = 50
 MEASURES = {"symbol_share": 0.05, "repeated_line_share": 0.5, "repeated_word_share": 0.2, "word_length": 3.0}
 #: Distance from the median, in spreads between the 25 % and 75 % quantiles, that still passes.
 SPREADS = 4.0
-#: Groups with fewer documents take the limits of their language.
-MIN_GROUP = 200
+#: Documents at which a group counts as much as its language; smaller groups lean on the language.
+EVEN_GROUP = 200
 SKETCH_SIZE = 1000
 
 MEASURED = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -93,8 +93,8 @@ def group_limits(measured: DataFrame, lang: str = "lang", source: str = "source"
     """Lower and upper limit of every measure for each language and source.
 
     Sketches are built per group, each task combining its own rows first, and
-    merged into one sketch per language, which serves groups of fewer than
-    ``MIN_GROUP`` documents.
+    merged into one sketch per language. The quantiles of both are weighted by
+    the size of the group, so one document more never moves its limits far.
     """
     groups = measured.groupBy(F.col(lang).alias("_lang"), F.col(source).alias("_source")).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -105,13 +105,18 @@ def group_limits(measured: DataFrame, lang: str = "lang", source: str = "source"
         *(F.kll_merge_agg_double(name, F.lit(SKETCH_SIZE)).alias(f"all_{name}") for name in MEASURES)
     )
     limits = groups.join(languages, groups["_lang"].eqNullSafe(languages["_of"]))
+    own_weight = F.col("_n") / (F.col("_n") + EVEN_GROUP)
     columns = []
-    for name, least in MEASURES.items():
-        sketch = F.when(F.col("_n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"all_{name}"))
-        filled = F.kll_sketch_get_n_double(sketch) > 0
-        low, mid, high = (
-            F.when(filled, F.kll_sketch_get_quantile_double(sketch, F.lit(q))) for q in (0.25, 0.5, 0.75)
+
+    def quantile(name, q):
+        own, whole = (
+            F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(q)))
+            for sketch in (name, f"all_{name}")
         )
+        return whole + own_weight * (F.coalesce(own, whole) - whole)
+
+    for name, least in MEASURES.items():
+        low, mid, high = (quantile(name, q) for q in (0.25, 0.5, 0.75))
         reach = F.greatest(F.lit(least), F.lit(SPREADS) * (high - low))
         columns.append(F.struct((mid - reach).alias("low"), (mid + reach).alias("high")).alias(name))
     return checkpointed(limits.select("_lang", "_source", *columns), "quality-limits")

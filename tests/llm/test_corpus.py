@@ -70,6 +70,23 @@ def test_quality_counts(docs):
     assert got[30].base_failed and got[0].kept
 
 
+def test_limits_move_smoothly_with_the_size_of_a_group(spark):
+    """A source with words of ten letters in a language with words of five."""
+    def limits(n):
+        long = F.col("id") < n
+        counts = {"n_words": 100, "word_chars": F.when(long, 1000).otherwise(500), "n_symbols": 0, "n_dup_lines": 0, "n_lines": 9, "n_repeat_words": 0}
+        measured = spark.range(2000).select(
+            F.lit("en").alias("lang"),
+            F.when(long, "forum").otherwise("web").alias("source"),
+            F.struct(*((F.lit(v) if isinstance(v, int) else v).alias(k) for k, v in counts.items())).alias("_quality"),
+        )
+        return quality.group_limits(measured).where("_source = 'forum'").first().word_length
+
+    few, more = limits(199), limits(201)
+    assert 5 < (few.low + few.high) / 2 < (more.low + more.high) / 2 < 10
+    assert more.high - few.high < 0.1
+
+
 def test_empty_tables_pass_through(docs):
     none = docs.limit(0)
     assert quality.keep_good_documents(none).count() == 0
