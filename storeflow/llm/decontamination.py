@@ -31,7 +31,7 @@ def _window_hash(words: str, start: Column, length: int) -> Column:
 
 
 def item_windows(items: DataFrame, item_id: str = "item_id", text: str = "text", window: int = WINDOW) -> DataFrame:
-    """Every window of every test item as ``length``, ``hash`` and ``item``.
+    """Every window of every test item as ``length``, ``hash``, ``passage`` (its words) and ``item``.
 
     An item shorter than the window is one window of its own length; an item
     without words has none.
@@ -42,8 +42,8 @@ def item_windows(items: DataFrame, item_id: str = "item_id", text: str = "text",
     placed = words.withColumn("length", F.least(F.size("_words"), F.lit(window))).withColumn(
         "_at", F.explode(F.sequence(F.lit(0), F.size("_words") - F.col("length")))
     )
-    hashed = F.xxhash64(F.slice("_words", F.col("_at") + 1, F.col("length")))
-    return placed.select("length", hashed.alias("hash"), "item").distinct()
+    passage = F.slice("_words", F.col("_at") + 1, F.col("length"))
+    return placed.select("length", F.xxhash64(passage).alias("hash"), passage.alias("passage"), "item").distinct()
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -55,7 +55,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     their text; exact repeats get the same result.
 
     The scan produces one number per word position and joins it with the
-    window table inside the same task; only hits are shuffled.
+    window table inside the same task; only hits are shuffled. Words are
+    compared where the numbers match.
     """
     windows = checkpointed(item_windows(items, window=window), "benchmark-windows")
     lengths = sorted(row["length"] for row in windows.select("length").distinct().collect())  # at most `window`
@@ -67,12 +68,14 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
         F.struct(F.lit(n).alias("length"), _window_hash("_words", F.col("_at"), n).alias("hash")) for n in lengths
     ]
     if len(probes) == 1:
-        probed = placed.select("doc_id", "_text", "_at", F.size("_words").alias("_n"), *(probes[0][c].alias(c) for c in ("length", "hash")))
+        probed = placed.select("doc_id", "_text", "_at", "_words", *(probes[0][c].alias(c) for c in ("length", "hash")))
     else:
-        probed = placed.select("doc_id", "_text", "_at", F.size("_words").alias("_n"), F.inline(F.array(*probes)))
+        probed = placed.select("doc_id", "_text", "_at", "_words", F.inline(F.array(*probes)))
     hits = (
-        probed.where(F.col("_at") + F.col("length") <= F.col("_n"))
-        .join(small(windows), ["length", "hash"])
+        probed.where(F.col("_at") + F.col("length") <= F.size("_words"))
+        .select("doc_id", "_text", "_at", "length", "hash", F.slice("_words", F.col("_at") + 1, F.col("length")).alias("passage"))
+        .join(small(windows.select("length", "hash").distinct()), ["length", "hash"])
+        .join(windows, ["length", "hash", "passage"])
         .groupBy("doc_id", "_text")
         .agg(
             F.collect_set(F.struct("_at", "length")).alias("_spans"),

@@ -106,6 +106,15 @@ def test_benchmark_passages(spark, docs):
     assert left.columns == docs.columns and left.count() == docs.count() - 3
 
 
+def test_equal_hashes_of_other_words_are_no_hit(spark, monkeypatch):
+    """Every window of these invented texts is given the hash of the benchmark's."""
+    items = spark.createDataFrame([("a", "red green blue")], "item_id string, text string")
+    known = decontamination.item_windows(items).first().hash
+    monkeypatch.setattr(decontamination, "_window_hash", lambda words, start, length: F.lit(known))
+    docs = spark.createDataFrame([(1, "one two three four"), (2, "one Red, green blue")], "doc_id int, text string")
+    assert {i: r.n_hit for i, r in _by_id(decontamination.contamination(docs, items)).items()} == {1: 0, 2: 3}
+
+
 def test_encoding_equals_the_tokenizers_library(docs):
     import os
 
