@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from storeflow.llm import (
     bpe,
     decontamination,
+    divergence,
     language,
     line_repeats,
     near_duplicates,
@@ -113,3 +114,8 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of nearly equal documents that each document belongs to."""
     return near_duplicates.near_duplicates(read_documents(spark, tables_dir))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return divergence.divergence(read_documents(spark, tables_dir))
