@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from storeflow.llm.hashing import release_memory
+
 #: White space as Unicode has it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Numbers other than decimal digits, such as fractions and Roman numerals.
@@ -44,8 +46,8 @@ def word_pattern(numbers: str = "") -> re.Pattern:
     )
 
 
-#: Encoded words that a task remembers, and characters that it takes up at once.
-MEMORY, CHUNK = 1_000_000, 1_000_000
+#: Bytes of encoded words that a task remembers, about what each takes besides, and characters taken up at once.
+MEMORY, PER_WORD, CHUNK = 64_000_000, 250, 1_000_000
 NEVER = 1 << 40
 #: Bytes of a word that is merged with a queue.
 LONG = 60
@@ -62,27 +64,38 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-class BytePairCoder:
+class Vocabulary:
+    """The tokens of one tokenizer file, which is all that decoding needs."""
+
+    def __init__(self, spec: dict):
+        letters = byte_letters()
+        vocab = spec["model"]["vocab"]
+        self.ids = {bytes(letters[c] for c in token): i for token, i in vocab.items() if all(c in letters for c in token)}
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        for content in self.special:
+            self.ids.pop(content.encode(), None)
+        self.bytes_of = [b""] * (1 + max([*self.ids.values(), *self.special.values()]))
+        for raw, i in [*self.ids.items(), *((c.encode(), i) for c, i in self.special.items())]:
+            self.bytes_of[i] = raw
+
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
+class BytePairCoder(Vocabulary):
     """Encodes and decodes with the merges of one tokenizer file."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
+        super().__init__(spec)
         letters = byte_letters()
 
         def as_bytes(token: str) -> bytes:
             return bytes(letters[c] for c in token)
 
-        vocab = spec["model"]["vocab"]
-        self.ids = {as_bytes(token): i for token, i in vocab.items() if all(c in letters for c in token)}
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         if any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"]):
             raise ValueError("special tokens that absorb blanks or need whole words are not supported")
-        for content, i in self.special.items():
-            self.ids.pop(content.encode(), None)
-        size = 1 + max([*self.ids.values(), *self.special.values()])
-        self.bytes_of = [b""] * size
-        for raw, i in [*self.ids.items(), *((c.encode(), i) for c, i in self.special.items())]:
-            self.bytes_of[i] = raw
+        size = len(self.bytes_of)
         self.rank = np.full(size, -1)
         self.left, self.right = np.zeros(size, int), np.zeros(size, int)
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
@@ -105,6 +118,7 @@ class BytePairCoder:
         self.maybe_number = re.compile(f"[{''.join(c for c in NUMBERS if c < chr(1 << 16))}\U00010000-\U0010ffff]")
         self.split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def part(self, text: str) -> list[str]:
         """The words of a text; the long list of odd numbers is only tried where one occurs."""
@@ -219,6 +233,7 @@ class BytePairCoder:
         packed = np.array([t for tokens in proposed for t in tokens], "<u4").tobytes()
         ends = [0, *(4 * n for n in accumulate(map(len, proposed)))]
         self.known.update((word, packed[a:b]) for word, a, b in zip(words, ends, ends[1:]))
+        self.held += len(packed) + sum(map(len, raw)) + PER_WORD * len(words)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
@@ -226,61 +241,74 @@ class BytePairCoder:
         for text in texts:
             parts = self.split.split(text) if self.split else [text]
             pieces.append([w for p in parts for w in ([p] if p in self.special else self.part(p))])
-        if len(self.known) > MEMORY:
+        if self.held > MEMORY:
             self.known.clear()
+            self.held = 0
         if not self.known:
             self.known.update((c, np.array([i], "<u4").tobytes()) for c, i in self.special.items())
         if new := list({w for words in pieces for w in words if w not in self.known}):
             self.learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in pieces]
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
-
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _coder(definition: str) -> BytePairCoder:
     return BytePairCoder(definition)
 
 
+@lru_cache(maxsize=1)
+def _vocabulary(definition: str) -> Vocabulary:
+    return Vocabulary(json.loads(definition))
+
+
 def read_tokenizer(path: str | None = None) -> str:
     """The tokenizer file as text; by default ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         return file.read()
 
 
-def _chunks(texts: list[str]) -> Iterator[list[str]]:
-    chunk, size = [], 0
-    for text in texts:
+def _chunks(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """The texts of a batch in parts of about ``CHUNK`` characters, each with the number of its first row."""
+    first, chunk, size = 0, [], 0
+    for i, value in enumerate(column):
+        text = value.as_py() or ""
         chunk.append(text)
         size += len(text)
         if size > CHUNK:
-            yield chunk
-            chunk, size = [], 0
-    yield chunk
+            yield first, chunk
+            first, chunk, size = i + 1, [], 0
+    if chunk:
+        yield first, chunk
 
 
-def encode(docs: DataFrame, keep: list[str], tokenizer: str | None = None, text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, keep: list[str], tokenizer: str | None = None, text: str = "text", decoded: str | None = None) -> DataFrame:
     """The columns ``keep``, then ``ids`` (array of int) and ``ids_sha256`` of each whole text.
 
     Null texts count as empty and have no ids. ``ids_sha256`` is the digest
     of the ids as little-endian 32-bit numbers, to compare token files by.
+    ``decoded`` names one more column, for the text that the ids are decoded
+    to again, as a check. Every row is encoded by itself, repeated ones too.
     The tokenizer file is read once here and sent to the tasks.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
+    names = [*keep, "ids", "ids_sha256", *([decoded] if decoded else [])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared.value)
         for batch in batches:
-            texts = [x or "" for x in batch.column(len(keep)).to_pylist()]
-            packed = [ids for chunk in _chunks(texts) for ids in coder.encode(chunk)]
-            offsets = np.cumsum([0, *(len(x) // 4 for x in packed)])
-            ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
-            digests = pa.array([hashlib.sha256(x).hexdigest() for x in packed])
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], ids, digests], [*keep, "ids", "ids_sha256"])
-
-    fields = [docs.schema[c] for c in keep]
-    schema = T.StructType([*fields, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("ids_sha256", T.StringType())])
+            for first, texts in _chunks(batch.column(len(keep))):
+                packed = coder.encode(texts)
+                offsets = np.cumsum([0, *(len(x) // 4 for x in packed)])
+                ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+                columns = [ids, pa.array([hashlib.sha256(x).hexdigest() for x in packed], pa.string())]
+                if decoded:
+                    columns.append(pa.array([coder.decode(np.frombuffer(x, "<i4")) for x in packed], pa.string()))
+                kept = batch.slice(first, len(texts)).columns[: len(keep)]
+                yield pa.RecordBatch.from_arrays([*kept, *columns], names)
+        release_memory()
+
+    texts = [T.StructField(name, T.StringType()) for name in names[len(keep) + 1 :]]
+    schema = T.StructType([*(docs.schema[c] for c in keep), T.StructField("ids", T.ArrayType(T.IntegerType())), *texts])
     return docs.select(*keep, docs[text].alias("_text")).mapInArrow(run, schema)
 
 
@@ -289,7 +317,7 @@ def decode(tokens: DataFrame, keep: list[str], tokenizer: str | None = None, ids
     shared = tokens.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(shared.value)
+        coder = _vocabulary(shared.value)
         for batch in batches:
             rows = batch.column(len(keep))
             texts = pa.array([coder.decode(x.values.to_numpy()) if x.is_valid else "" for x in rows], pa.string())

@@ -12,7 +12,8 @@ other. All are compared with one of them, then with a few more, and what is
 connected by then, through any bucket, needs no further comparison. A
 document that was compared with all the others of a bucket leaves it, and a
 bucket is settled when the rest of it is connected, so no link between
-groups is lost.
+groups is lost. What is not settled after the first comparison is dealt anew
+by rare shingles, which parts documents that only quote the same passage.
 """
 
 from __future__ import annotations
@@ -127,7 +128,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     held = docs.where(F.col("doc_id").isNotNull() & maybe_in(key_filter(F.col("id"), met), F.col("doc_id")))
     sets = held.select("doc_id", "text").mapInArrow(_shingles, "id bigint, shingles array<bigint>")
     sets = checkpointed(sets.join(met, "id", "left_semi"), "shingle-sets")
-    edges, shares, each = None, 1, 1
+    edges, shares, each, refined = None, 1, 1, False
     while not buckets.isEmpty():
         turn = F.xxhash64("id", F.lit(shares))
         place = F.row_number().over(Window.partitionBy("key", F.pmod(turn, F.lit(shares))).orderBy(turn))
@@ -139,7 +140,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         for _ in range(TURNS):
             edges = rewired(edges)
         buckets = _open_buckets(buckets, hubs, labels(edges))
-        shares, each = shares * each, HUBS
+        if not refined:
+            # Documents that only quote the same passages would all have to be compared with each other.
+            buckets, refined, shares, each = _by_rare_shingles(buckets, sets), True, 2, 1
+        else:
+            shares, each = shares * each, HUBS
     if edges is not None:
         groups = labels(straightened(edges))
     else:
@@ -168,6 +173,28 @@ def _open_buckets(buckets: DataFrame, hubs: DataFrame, groups: DataFrame) -> Dat
     return checkpointed(rest.join(apart.select("key"), "key"), "buckets")
 
 
+def _by_rare_shingles(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+    """The documents of ``buckets`` in new ones: a bucket for each shingle among their rarest.
+
+    With shingles ordered by how many documents hold them, two sets can only
+    overlap by ``SIMILARITY`` percent if the first ``100 - SIMILARITY``
+    percent of one, and one more, share a shingle with those of the other. So
+    linked documents meet again, while a passage that many others quote, being
+    frequent, brings nobody together.
+    """
+    ids = checkpointed(buckets.groupBy("id").agg(F.first("of").alias("of")), "open-documents")
+    rows = sets.join(ids, "id").select("id", "of", F.size("shingles").alias("_size"), F.explode("shingles").alias("key"))
+    common = rows.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    order = Window.partitionBy("id")
+    # Shingles that no other document holds come first, but lead nowhere.
+    place = F.row_number().over(order.orderBy("_n", "key")) + F.col("_size") - F.count(F.lit(1)).over(order)
+    rows = rows.join(common, "key").withColumn("_place", place)
+    rows = rows.where(F.col("_place") <= F.col("_size") - F.ceil(F.col("_size") * SIMILARITY / 100) + 1)
+    rows = checkpointed(rows.select("key", "id", "of"), "rare-shingles")
+    apart = rows.groupBy("key").agg(F.min("of").alias("_low"), F.max("of").alias("_high")).where("_low != _high")
+    return checkpointed(rows.join(apart.select("key"), "key"), "buckets")
+
+
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that nearly repeat one with a smaller id."""
     gone = checkpointed(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "near-duplicates")

@@ -43,10 +43,10 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of every document's ids and of the text decoded from them."""
-    encoded = bpe.encode(read_documents(spark, tables_dir), ["doc_id"])
-    counted = encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
-    decoded = bpe.decode(counted, ["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", sha256(F.col("text")).alias("decoded_sha256"))
+    encoded = bpe.encode(read_documents(spark, tables_dir), ["doc_id"], decoded="decoded")
+    return encoded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids_sha256", sha256(F.col("decoded")).alias("decoded_sha256")
+    )
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,6 +36,9 @@ WINDOW, BLOCK = 20, 10
 #: compared exactly; results stay the same.
 FILTER_BITS = 1 << 28
 
+#: Windows that a task compares among themselves before it hands them on.
+HELD = 1 << 20
+
 GAP = re.compile(r"[ \t-\r]+")
 VALUES = byte_values(BLANKS)
 Packed = Iterator[pa.RecordBatch]
@@ -119,8 +122,31 @@ def _later(keys: np.ndarray, owner: dict[str, np.ndarray]) -> tuple[np.ndarray,
     return order[new], order[late]
 
 
+def _least_blocks(blocks: np.ndarray) -> np.ndarray:
+    """For the window from each word on, the least hash of a block inside it.
+
+    Equal windows have the same one, and so have most neighbours, so what is
+    dealt by it keeps passages together.
+    """
+    least = blocks.copy()
+    for i in range(1, WINDOW - BLOCK + 1):
+        np.minimum(least[:-i], blocks[i:], out=least[:-i])
+    return least
+
+
 def _window_probes(buckets: int, anchors: Broadcast) -> Callable[[Packed], Packed]:
+    def packed(held: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
+        rows = {name: np.concatenate([h[name] for h in held]) for name in held[0]}
+        first, late = _later(rows["key"], rows)
+        # What starts later among these is settled and goes straight to its document.
+        document = mix(rows["id"][late].view(np.uint64))
+        bucket = np.concatenate([rows["least"][first], document]) >> np.uint64(40)
+        keys = np.concatenate([rows["key"][first], np.zeros(len(late), np.uint64)])
+        order = np.concatenate([first, late])
+        return _dealt(bucket.astype(np.int64) % buckets, {"key": keys} | {n: rows[n][order] for n in OWNER})
+
     def run(batches: Packed) -> Packed:
+        held: list[dict[str, np.ndarray]] = []
         for batch in batches:
             ids, twins = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             texts = batch.column(2).to_pylist()
@@ -128,53 +154,41 @@ def _window_probes(buckets: int, anchors: Broadcast) -> Callable[[Packed], Packe
                 words = hash_words(texts[a:b], VALUES)
                 if not len(words.hashes):
                     continue
-                hit = in_filter(anchors.value, (words.windows(BLOCK)[0] & np.uint64(FILTER_BITS - 1)).astype(np.int64))
+                blocks = words.windows(BLOCK)[0]
+                hit = in_filter(anchors.value, (blocks & np.uint64(FILTER_BITS - 1)).astype(np.int64))
                 total = np.concatenate([[0], np.cumsum(hit)])
                 upto = np.minimum(np.arange(len(hit)) + WINDOW - BLOCK + 1, len(hit))
                 hashes, whole = words.windows(WINDOW)
                 at = np.flatnonzero(whole & (total[upto] > total[:-1]))
                 of = np.searchsorted(words.bounds, at, side="right") - 1
-                owner = {"id": ids[a:b][of], "twin": twins[a:b][of], "place": (at - words.bounds[of]).astype(np.int32)}
-                keys = hashes[at]
-                first, late = _later(keys, owner)
-                # What starts later inside this chunk is settled and only passes through.
-                rows = np.concatenate([first, late])
-                settled = np.arange(len(rows)) >= len(first)
-                yield _dealt(
-                    (keys[rows] >> np.uint64(40)).astype(np.int64) % buckets,
-                    {"key": np.where(settled, np.uint64(0), keys[rows])} | {n: owner[n][rows] for n in OWNER},
+                place = (at - words.bounds[of]).astype(np.int32)
+                held.append(
+                    {"key": hashes[at], "least": _least_blocks(blocks)[at], "id": ids[a:b][of], "twin": twins[a:b][of], "place": place}
                 )
+                if sum(len(h["key"]) for h in held) > HELD:
+                    yield packed(held)
+                    held = []
+        if held:
+            yield packed(held)
         release_memory()
 
     return run
 
 
-def _repeats(buckets: int) -> Callable[[pa.Table], pa.Table]:
-    """Places where a window starts that also starts earlier, packed by bucket of documents."""
-
-    def run(probes: pa.Table) -> pa.Table:
-        keys = _joined(probes, "key", "<u8")
-        owner = {name: _joined(probes, name, kind) for name, kind in OWNER.items()}
-        open_ = np.flatnonzero(keys)
-        order, first = _groups(keys[open_])
-        shared = np.repeat(np.diff(first, append=len(order)) > 1, np.diff(first, append=len(order)))
-        open_ = open_[order[shared]]
-        _, late = _later(keys[open_], {n: a[open_] for n, a in owner.items()})
-        rows = np.concatenate([np.flatnonzero(keys == 0), open_[late]])
-        rows = rows[np.lexsort((owner["twin"][rows], owner["id"][rows]))]
-        document = mix(owner["id"][rows].view(np.uint64)) >> np.uint64(32)
-        return pa.Table.from_batches([_dealt(document.astype(np.int64) % buckets, {n: a[rows] for n, a in owner.items()})])
-
-    return run
-
-
-def _by_document(packed: pa.Table) -> pa.Table:
-    """One row per document with all places of its repeats."""
-    owner = {name: _joined(packed, name, kind) for name, kind in OWNER.items()}
-    order = np.lexsort((owner["twin"], owner["id"]))
-    ids, twins = owner["id"][order], owner["twin"][order]
-    new = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (twins[1:] != twins[:-1])])) if len(ids) else order
-    places = pa.ListArray.from_arrays(pa.array([*new, len(ids)], pa.int32()), pa.array(owner["place"][order]))
+def _repeats(probes: pa.Table) -> pa.Table:
+    """Per document, the places where a window starts that also starts earlier."""
+    keys = _joined(probes, "key", "<u8")
+    owner = {name: _joined(probes, name, kind) for name, kind in OWNER.items()}
+    open_ = np.flatnonzero(keys)
+    order, first = _groups(keys[open_])
+    shared = np.repeat(np.diff(first, append=len(order)) > 1, np.diff(first, append=len(order)))
+    open_ = open_[order[shared]]
+    _, late = _later(keys[open_], {n: a[open_] for n, a in owner.items()})
+    rows = np.concatenate([np.flatnonzero(keys == 0), open_[late]])
+    rows = rows[np.lexsort((owner["twin"][rows], owner["id"][rows]))]
+    ids, twins = owner["id"][rows], owner["twin"][rows]
+    new = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (twins[1:] != twins[:-1])])) if len(ids) else rows
+    places = pa.ListArray.from_arrays(pa.array([*new, len(ids)], pa.int32()), pa.array(owner["place"][rows]))
     return pa.table({"_id": pa.array(ids[new]), "_twin": pa.array(twins[new]), "_places": places})
 
 
@@ -240,8 +254,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     windows = rows.select("_id", "_twin", "text").mapInArrow(
         _window_probes(buckets, anchors), "bucket int, key binary, id binary, twin binary, place binary"
     )
-    late = windows.groupBy("bucket").applyInArrow(_repeats(buckets), "bucket int, id binary, twin binary, place binary")
-    places = late.groupBy("bucket").applyInArrow(_by_document, "_id bigint, _twin bigint, _places array<int>")
+    late = windows.groupBy("bucket").applyInArrow(_repeats, "_id bigint, _twin bigint, _places array<int>")
+    places = late.groupBy("_id", "_twin").agg(F.flatten(F.collect_list("_places")).alias("_places"))
     places = checkpointed(places, "repeats")
     held = key_filter(F.col("_twin"), places)
     shuffled = rows.where(maybe_in(held, F.col("_twin")))
