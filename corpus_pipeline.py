@@ -41,13 +41,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``doc_id``, ``lang``, ``source``, ``ids``, ``n_tokens`` and whether decoding gives the text back."""
     kept = ["doc_id", "lang", "source"]
-    encoded = bpe.encode(docs, [*kept, "text"]).withColumnRenamed("text", "original")
-    decoded = bpe.decode(encoded, [*kept, "original", "ids"])
-    return decoded.select(
+    encoded = bpe.encode(docs, [*kept, "text"], decoded="decoded")
+    return encoded.select(
         *kept,
         "ids",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        (F.col("text") == F.coalesce("original", F.lit(""))).alias("restored"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
     )
 
 
