@@ -95,8 +95,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` without the contaminated ones; the rest keep their columns and text."""
+    """``docs`` without the contaminated ones; the rest keep their text and all columns, whatever their names."""
     bad = contamination(docs, items, window).where("contaminated").select("doc_id", "_text").distinct()
     bad = checkpointed(bad, "contaminated")
-    keyed = docs.withColumn("_text", F.xxhash64("text"))
-    return keyed.join(bad, same(keyed, bad, ["doc_id", "_text"]), "left_anti").select(*docs.columns)
+    keyed = docs.select(F.struct("*").alias("_row"), "doc_id", F.xxhash64("text").alias("_text"))
+    return keyed.join(bad, same(keyed, bad, ["doc_id", "_text"]), "left_anti").select("_row.*")

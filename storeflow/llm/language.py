@@ -7,7 +7,6 @@ leaves the fewest bytes wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -15,8 +14,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Texts per language in its dictionary, the most characters of a text taken for it, and bytes of the dictionary.
-SAMPLE_ROWS, SAMPLE_CHARS, DICTIONARY_BYTES = 400, 20_000, 110_000
+#: Texts per language to make its dictionary from, and the bytes that it holds.
+SAMPLE_ROWS, DICTIONARY_BYTES = 400, 110_000
 #: Texts are compressed in pieces of so many bytes, or else a long text would serve as its own dictionary.
 PIECE = 2_000
 LEVEL = 3
@@ -24,14 +23,13 @@ LEVEL = 3
 MARGIN = 0.02
 UNKNOWN = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII signs and digits become blanks; a dictionary should hold words only.
 TO_BLANK = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
 
 def _plain(text: str | None) -> bytes:
     """The words of a text in lower case, one blank between them; nothing for a text without a letter."""
-    if not text or not LETTER.search(text):
+    if not text or not any(map(str.isalpha, text)):
         return b""
     return b" ".join(text.lower().encode().translate(TO_BLANK).split())
 
@@ -39,15 +37,20 @@ def _plain(text: str | None) -> bytes:
 def learn_languages(labelled: DataFrame, lang: str = "lang", text: str = "text", key: str = "doc_id") -> dict[str, bytes]:
     """A dictionary of sample texts for each language value.
 
-    At most ``SAMPLE_ROWS`` texts per language, the first by hash of their
-    key, reach the driver; tasks cut their own rows down first.
+    At most ``SAMPLE_ROWS`` texts per language, the first by hash of key and
+    text, reach the driver, of each no more than a dictionary can hold. They
+    are found by their hashes alone, so no task gathers the texts of others.
+    Null languages and texts are left out, and repeated rows count once.
     """
-    usable = labelled.where(F.col(lang).isNotNull() & F.length(text).between(1, SAMPLE_CHARS))
-    order = Window.partitionBy(lang).orderBy(F.xxhash64(key), F.xxhash64(text))
-    sample = usable.select(lang, text, F.row_number().over(order).alias("_rank")).where(F.col("_rank") <= SAMPLE_ROWS)
+    usable = labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0))
+    usable = usable.select(F.col(lang).alias("lang"), F.xxhash64(key, text).alias("turn"), F.col(text).alias("text"))
+    order = Window.partitionBy("lang").orderBy("turn")
+    first = usable.select("lang", "turn", F.row_number().over(order).alias("_rank")).where(F.col("_rank") <= SAMPLE_ROWS)
+    last = first.groupBy("lang").agg(F.max("turn").alias("last"))
+    sample = usable.join(last, "lang").where("turn <= last").select("lang", "turn", F.substring("text", 1, DICTIONARY_BYTES).alias("text"))
     texts: dict[str, list[bytes]] = {}
-    for row in sample.orderBy(lang, "_rank").collect():
-        texts.setdefault(row[lang], []).append(_plain(row[text]))
+    for row in sorted(set(sample.collect())):
+        texts.setdefault(row["lang"], []).append(_plain(row["text"]))
     return {name: b" ".join(found)[:DICTIONARY_BYTES] for name, found in texts.items()}
 
 

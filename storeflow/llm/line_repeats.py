@@ -115,7 +115,7 @@ def repeated_lines(docs: DataFrame, run: int = RUN, words: int = WORDS) -> DataF
 
 
 def delete_repeated_lines(docs: DataFrame, run: int = RUN, words: int = WORDS) -> DataFrame:
-    """``docs`` with the same columns, their texts without the lines of later copies.
+    """``docs`` with the same columns, whatever their names, their texts without the lines of later copies.
 
     Every row stays: a text that is one whole copy becomes empty. Null texts
     stay null. Rows that repeat an id are told apart by their text and stand
@@ -123,13 +123,13 @@ def delete_repeated_lines(docs: DataFrame, run: int = RUN, words: int = WORDS) -
     document. Texts of fewer than ``run`` lines and ``words`` words do not change.
     """
     gone = checkpointed(repeated_lines(docs, run, words), "repeated-lines")
-    keyed, untouched = split_by_keys(docs.withColumns({"_id": F.col("doc_id"), "_twin": F.xxhash64("text")}), gone, "_twin")
-    lines = F.split("text", "\n")
+    rows = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_twin"))
+    keyed, untouched = split_by_keys(rows, gone, "_twin")
+    lines = F.split("_row.text", "\n")
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_lines"))
-    joined = keyed.join(gone, same(keyed, gone, ["_id", "_twin"]), "left").select(
-        *(keyed[c] for c in docs.columns if c != "text"), keyed["text"], "_lines", lines.alias("_all"), stay.alias("_stay")
-    )
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(
+    joined = keyed.join(gone, same(keyed, gone, ["_id", "_twin"]), "left").select("_row", "_lines", lines.alias("_all"), stay.alias("_stay"))
+    text = F.when(F.col("_lines").isNull(), F.col("_row.text")).otherwise(
         F.array_join(F.transform("_stay", lambda i: F.get("_all", i)), "\n")
     )
-    return joined.withColumn("text", text).select(*docs.columns).unionAll(untouched.select(*docs.columns))
+    changed = joined.select(F.col("_row").withField("text", text).alias("_row"))
+    return changed.unionAll(untouched.select("_row")).select("_row.*")

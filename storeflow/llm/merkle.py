@@ -51,10 +51,10 @@ def fold(leaf: Column, proof: Column) -> Column:
     return F.aggregate(proof, leaf, up)
 
 
-def tree_levels(digests: list[str], whole: bool) -> list[list[str]]:
-    """The levels above consecutive nodes: up to a single node, or ``LEVELS`` where more records follow."""
+def tree_levels(digests: list[str], whole: bool, height: int) -> list[list[str]]:
+    """The levels above consecutive nodes: up to a single node, or ``height`` where more records follow."""
     levels = [digests]
-    while len(levels[-1]) > 1 if whole else len(levels) <= LEVELS:
+    while len(levels[-1]) > 1 if whole else len(levels) <= height:
         last = levels[-1]
         levels.append([sha256("".join(last[i : i + 2]).encode()).hexdigest() for i in range(0, len(last), 2)])
     return levels
@@ -70,41 +70,41 @@ def way_up(levels: list[list[str]], at: int) -> list[str]:
     return way
 
 
-def _rows_of(batch: pa.RecordBatch) -> Iterator[tuple[int, list[list[str]]]]:
+def _rows_of(batch: pa.RecordBatch, height: int) -> Iterator[tuple[int, list[list[str]]]]:
     """Row numbers of records with the tree levels above their nodes."""
     nodes, size = batch.column("nodes"), batch.column("size").to_pylist()
     for i, n in enumerate(size):
-        yield i, tree_levels(nodes[i].values.field("digest").to_pylist(), n <= 1 << LEVELS)
+        yield i, tree_levels(nodes[i].values.field("digest").to_pylist(), n <= 1 << height, height)
 
 
-def _records(nodes: DataFrame) -> DataFrame:
+def _records(nodes: DataFrame, height: int) -> DataFrame:
     """Records of consecutive nodes with their ``digest``, given ``tree``, ``at``, ``size`` (of the tree) and ``digest``."""
     rest = [c for c in nodes.columns if c not in ("tree", "size", "at")]
-    grouped = nodes.groupBy("tree", F.shiftright("at", LEVELS).alias("page")).agg(
+    grouped = nodes.groupBy("tree", F.shiftright("at", height).alias("page")).agg(
         F.max("size").alias("size"), F.array_sort(F.collect_list(F.struct("at", *rest))).alias("nodes")
     )
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            digests = pa.array([levels[-1][0] for _, levels in _rows_of(batch)], pa.string())
+            digests = pa.array([levels[-1][0] for _, levels in _rows_of(batch, height)], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, digests], [*batch.schema.names, "digest"])
 
     return grouped.mapInArrow(run, T.StructType([*grouped.schema.fields, T.StructField("digest", T.StringType())]))
 
 
-def _grown(nodes: DataFrame) -> list[DataFrame]:
+def _grown(nodes: DataFrame, height: int) -> list[DataFrame]:
     """Stored records from the lowest up to those that hold a whole tree; ``nodes`` may form many trees."""
     levels = []
     while True:
-        level = checkpointed(_records(nodes), "digest-records")
+        level = checkpointed(_records(nodes, height), "digest-records")
         levels.append(level)
         if level.where(F.col("page") > 0).isEmpty():
             return levels
-        pages = F.shiftright(F.col("size") + (1 << LEVELS) - 1, LEVELS)
+        pages = F.shiftright(F.col("size") + (1 << height) - 1, height)
         nodes = level.select("tree", F.col("page").alias("at"), pages.alias("size"), "digest")
 
 
-def _descended(levels: list[DataFrame], ways: DataFrame) -> DataFrame:
+def _descended(levels: list[DataFrame], ways: DataFrame, height: int) -> DataFrame:
     """``tree``, ``node`` and ``way`` to the top of every lowest node, given the ``way`` above each tree's last record."""
     for level in reversed(levels):
         asked = level.join(ways.withColumnRenamed("way", "above"), ["tree", "page"])
@@ -113,7 +113,7 @@ def _descended(levels: list[DataFrame], ways: DataFrame) -> DataFrame:
         def run(batches: Batches) -> Batches:
             for batch in batches:
                 above = batch.column("above").to_pylist()
-                for i, levels in _rows_of(batch):
+                for i, levels in _rows_of(batch, height):
                     found = batch.column("nodes")[i].values
                     way = [way_up(levels, k) + above[i] for k in range(len(found))]
                     tree = pa.repeat(batch.column("tree")[i], len(found))
@@ -126,7 +126,7 @@ def _descended(levels: list[DataFrame], ways: DataFrame) -> DataFrame:
     return answers
 
 
-def prove(docs: DataFrame, values: list[str], group: str = "lang", key: str = "doc_id", found: Column | None = None) -> DataFrame:
+def prove(docs: DataFrame, values: list[str], group: str = "lang", key: str = "doc_id", found: Column | None = None, height: int = LEVELS) -> DataFrame:
     """``key``, ``leaf``, ``subroot``, ``root``, ``proof``, ``folded_root`` and ``verified`` for every row.
 
     ``leaf`` is the digest of the columns ``values``. The leaves of each
@@ -139,7 +139,8 @@ def prove(docs: DataFrame, values: list[str], group: str = "lang", key: str = "d
     ``found`` is the digest of the row as it is found today, by default that
     of the row itself. It is folded with the proof, and the row is verified if
     that gives the root. Repeated rows are leaves of their own. An empty table
-    has no root and gives no rows. Other columns do not matter.
+    has no root and gives no rows. ``height`` is the number of levels in a
+    record. Other columns do not matter.
     """
     leaf = leaf_digest(*(F.col(c) for c in values))
     leaves = docs.select(F.col(group).alias("group"), F.col(key).alias("key"), leaf.alias("digest"), (leaf if found is None else found).alias("found"))
@@ -147,15 +148,16 @@ def prove(docs: DataFrame, values: list[str], group: str = "lang", key: str = "d
     # A tree is named by the place of its first leaf, which also gives the order of the trees.
     trees = checkpointed(placed.groupBy("group").agg(F.min("_place").alias("tree"), F.count(F.lit(1)).alias("size")), "trees")
     nodes = placed.join(trees.withColumnRenamed("group", "_of"), F.col("group").eqNullSafe(F.col("_of")))
-    grown = _grown(nodes.select("tree", (F.col("_place") - F.col("tree")).alias("at"), "size", "digest", "key", "found"))
+    grown = _grown(nodes.select("tree", (F.col("_place") - F.col("tree")).alias("at"), "size", "digest", "key", "found"), height)
     tops = with_position(grown[-1].select("tree", "digest"), [F.col("tree")], "_place")
     upper = _grown(
-        tops.select(F.lit(0).cast("bigint").alias("tree"), (F.col("_place") - 1).alias("at"), F.lit(trees.count()).alias("size"), "digest", F.col("tree").alias("of"))
+        tops.select(F.lit(0).cast("bigint").alias("tree"), (F.col("_place") - 1).alias("at"), F.lit(trees.count()).alias("size"), "digest", F.col("tree").alias("of")),
+        height,
     )
     root = upper[-1].select("digest").first()  # a single record
     start = upper[-1].select("tree", "page", F.array().cast("array<string>").alias("way"))
-    ways = _descended(upper, start).select(F.col("node.of").alias("tree"), F.lit(0).cast("bigint").alias("page"), "way")
-    proofs = _descended(grown, ways)
+    ways = _descended(upper, start, height).select(F.col("node.of").alias("tree"), F.lit(0).cast("bigint").alias("page"), "way")
+    proofs = _descended(grown, ways, height)
     subroots = grown[-1].select(F.col("tree").alias("_tree"), F.col("digest").alias("subroot"))
     proofs = proofs.join(subroots, F.col("tree") == F.col("_tree"))
     proofs = proofs.select(

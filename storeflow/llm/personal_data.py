@@ -10,8 +10,10 @@ set on proposals kept back from learning, decides what is reported.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 
 from storeflow.llm import boosting
 
-#: Texts that the model learns from, the first by hash, and the most characters of one.
-SAMPLE_ROWS, SAMPLE_CHARS = 20_000, 50_000
+#: Texts that the model learns from, and proposals in them, each the first by hash.
+SAMPLE_ROWS, SAMPLE_SPANS = 20_000, 100_000
 #: Share of reported proposals that must be right on the part kept back.
 PRECISION = 0.95
 
@@ -46,11 +48,12 @@ ADDRESS = re.compile(
 )
 
 Span = tuple[int, int, str]
+DIGITS = frozenset("0123456789")
 
 
 def luhn(number: str) -> bool:
     """Whether the digits pass the check of payment cards."""
-    digits = [int(c) for c in reversed(number) if c.isdigit()]
+    digits = [int(c) for c in reversed(number) if c in DIGITS]
     return (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
 
 
@@ -73,7 +76,8 @@ def fixed_formats(text: str) -> list[Span]:
     """Valid email, network, card and phone spans, by start and then in that order of kinds."""
     found = [(a, b, "email") for a, b in _emails(text)]
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             found.append((*m.span(), "ip"))
     for m in CARD.finditer(text):
         if 14 <= sum(c.isdigit() for c in m[0]) <= 19 and luhn(m[0]):
@@ -98,7 +102,7 @@ def describe(text: str, span: Span) -> list[float]:
     """Format and neighbourhood of a proposal as numbers."""
     a, b, kind = span
     body, before, after = text[a:b], text[max(0, a - 12) : a], text[b : b + 2]
-    digits = sum(c.isdigit() for c in body)
+    digits = sum(c in DIGITS for c in body)
     letters = sum(c.isalpha() for c in body)
     runs = re.findall(r"[0-9]+", body)
     turns = sum(x.isdigit() != y.isdigit() for x, y in zip(body, body[1:]))
@@ -110,16 +114,41 @@ def describe(text: str, span: Span) -> list[float]:
     ]
 
 
-def certain(text: str, span: Span, known: list[Span]) -> int | None:
+class Cover:
+    """Tells in little time whether any of many spans overlaps another one."""
+
+    def __init__(self, spans: list[Span]):
+        ordered = sorted(spans)
+        self.starts = [s[0] for s in ordered]
+        self.ends = list(accumulate((s[1] for s in ordered), max))
+
+    def overlaps(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
+
+
+def outermost(known: list[Span], proposed: list[Span]) -> list[Span]:
+    """The proposed spans that no known or larger one covers, by start; of equal ones the first."""
+    reach, chosen = -1, []
+    ranked = [*((a, -b, 0, kind) for a, b, kind in known), *((a, -b, 1, kind) for a, b, kind in proposed)]
+    for a, b, new, kind in sorted(ranked):
+        if -b > reach:
+            reach = -b
+            if new:
+                chosen.append((a, -b, kind))
+    return chosen
+
+
+def certain(text: str, span: Span, known: Cover) -> int | None:
     """1 or 0 where the nature of a proposal is plain, else nothing.
 
     Valid fixed formats and values assigned to a named key are personal; card
     and network numbers that fail their check, dates and plain words are not.
     """
     a, b, kind = span
-    if any(x < b and a < y for x, y, _ in known) or (kind == "secret" and NAMED.search(text[max(0, a - 24) : a])):
+    if known.overlaps(a, b) or (kind == "secret" and NAMED.search(text[max(0, a - 24) : a])):
         return 1
-    digits = sum(c.isdigit() for c in text[a:b])
+    digits = sum(c in DIGITS for c in text[a:b])
     if kind == "number" and (digits == 8 or digits >= 14):
         return 0
     return 0 if kind == "secret" and digits <= 2 else None
@@ -136,12 +165,7 @@ class Detector:
         if not spans:
             return []
         chance = self.trees.probability(np.array([describe(text, s) for s in spans], float))
-        likely = [s for s, p in zip(spans, chance.tolist()) if p >= self.thresholds[s[2]]]
-        chosen: list[Span] = []
-        for a, b, kind in sorted(likely, key=lambda s: (s[0] - s[1], s[0])):
-            if not any(x <= a and b <= y for x, y, _ in [*known, *chosen]):
-                chosen.append((a, b, kind))
-        return chosen
+        return outermost(known, [s for s, p in zip(spans, chance.tolist()) if p >= self.thresholds[s[2]]])
 
 
 def learn_detector(docs: DataFrame) -> Detector | None:
@@ -150,7 +174,7 @@ def learn_detector(docs: DataFrame) -> Detector | None:
     The sample is found by its hashes alone, so no task gathers the texts of
     others. Equal rows count once.
     """
-    texts = docs.where(F.col("text").rlike(SIGNS.pattern) & (F.length("text") <= SAMPLE_CHARS))
+    texts = docs.where(F.col("text").rlike(SIGNS.pattern))
     texts = texts.select(F.xxhash64("doc_id", "text").alias("turn"), "text")
     last = texts.select("turn").orderBy("turn").limit(SAMPLE_ROWS).agg(F.max("turn")).first()[0]
     sample = texts.where(F.col("turn") <= F.lit(last)).dropDuplicates(["turn"]).select("text")
@@ -159,7 +183,7 @@ def learn_detector(docs: DataFrame) -> Detector | None:
         for batch in batches:
             rows, labels = [], []
             for text in batch.column("text").to_pylist():
-                known = fixed_formats(text)
+                known = Cover(fixed_formats(text))
                 for span in propose(text):
                     if (label := certain(text, span, known)) is not None:
                         rows.append([float(v) for v in describe(text, span)])
@@ -168,7 +192,8 @@ def learn_detector(docs: DataFrame) -> Detector | None:
                 [pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.int32())], ["features", "label"]
             )
 
-    found = sample.mapInArrow(run, "features array<double>, label int").toPandas()
+    found = sample.mapInArrow(run, "features array<double>, label int")
+    found = found.orderBy(F.xxhash64("features", "label")).limit(SAMPLE_SPANS).toPandas()
     y = found["label"].to_numpy(float)
     if len(y) < 20 or y.min() == y.max():
         return None

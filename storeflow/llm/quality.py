@@ -147,6 +147,7 @@ def judge(measured: DataFrame, lang: str = "lang", source: str = "source") -> Da
 
 def quality_report(docs: DataFrame) -> DataFrame:
     """One row per document with its counts and verdict; texts themselves are not stored."""
+    docs = docs.select("doc_id", "lang", "source", "text")
     measured = checkpointed(with_measures(docs).select("doc_id", "lang", "source", "_quality"), "quality-measures")
     return judge(measured).select(
         "doc_id",
@@ -157,6 +158,6 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with the columns they came with."""
-    measured = checkpointed(with_measures(docs), "quality-measured-texts")
-    return judge(measured).where("_kept").select(*docs.columns)
+    """The documents that pass, with the columns they came with, whatever their names; repeated rows are judged alike."""
+    measured = checkpointed(with_measures(docs.select(F.struct("*").alias("_row")), "_row.text"), "quality-measured-texts")
+    return judge(measured, "_row.lang", "_row.source").where("_kept").select("_row.*")

@@ -48,24 +48,27 @@ class ToxicityModel:
         """All maximal-scoring stretches, given the places and weights of the words that speak for toxicity.
 
         Each stretch keeps the running total before and after it; a new one
-        swallows earlier ones as long as that raises its score.
+        swallows earlier ones as long as that raises its score. Each also knows
+        the last one before it that began lower, so none is looked at again and
+        the time grows in line with the text.
         """
-        found: list[tuple[int, int, float, float]] = []
+        found: list[tuple[int, int, float, float, int]] = []
         total, last = 0.0, -1
         for i, w in zip(at.tolist(), weight.tolist()):
             total += (i - last - 1) * self.other
             new = (i, i + 1, total, total := total + w)
             last = i
-            while found:
-                j = len(found) - 1
+            j = len(found) - 1
+            while True:
                 while j >= 0 and found[j][2] >= new[2]:
-                    j -= 1
+                    j = found[j][4]
                 if j < 0 or found[j][3] >= new[3]:
                     break
-                new = (found[j][0], new[1], found[j][2], new[3])
+                new, before = (found[j][0], new[1], found[j][2], new[3]), found[j][4]
                 del found[j:]
-            found.append(new)
-        return [(a, b, high - low) for a, b, low, high in found]
+                j = before
+            found.append((*new, j))
+        return [(a, b, high - low) for a, b, low, high, _ in found]
 
     def chance(self, score: np.ndarray, n: np.ndarray) -> np.ndarray:
         """Probability that the best stretch of a clean text of ``n`` words scores so high."""

@@ -281,3 +281,68 @@ def test_blocked_pages_take_their_aliases_along(spark):
         6: (None, "allow"),
         7: ("example.org/en/1", "block"),
     }
+
+
+CLASHING = "doc_id bigint, text string, lang string, source string, _id int, _text int, _words int, _page int, word_length int, _row int, _lines int"
+
+
+def test_columns_with_clashing_names_pass_through_every_stage(spark):
+    rows = [(i, TEXTS[i], "en", "web", *range(i, i + 7)) for i in range(24)]
+    docs = spark.createDataFrame(rows, CLASHING)
+    items = spark.createDataFrame([("a", "no such passage")], "item_id string, text string")
+    stages = (
+        quality.keep_good_documents,
+        line_repeats.delete_repeated_lines,
+        near_duplicates.keep_one_of_each,
+        lambda d: decontamination.remove_contaminated(d, items),
+    )
+    for stage in stages:
+        left = stage(docs)
+        assert left.columns == docs.columns
+        got = {tuple(r)[0:1] + tuple(r)[2:] for r in left.collect()}
+        assert got and got <= {(r[0], *r[2:]) for r in rows}
+
+
+def test_personal_data_in_odd_digits_and_long_numbers():
+    assert personal_data.fixed_formats("0" * 5000 + "1.2.3.4")[0][2] == "ip"
+    text = "password: abc²defg"  # made up
+    assert [personal_data.describe(text, s)[2] for s in personal_data.propose(text)] == [0]
+
+
+def test_outermost_spans_equal_a_search_of_all_pairs():
+    rng = random.Random(3)
+    for _ in range(300):
+        known, new = ([(a := rng.randrange(20), a + rng.randint(1, 9), k) for _ in range(rng.randrange(6))] for k in ("ip", "number"))
+        want = set()
+        for s in new:
+            others = [*known, *(o for o in new if (o[0], o[1]) != (s[0], s[1]))]
+            if not any(o[0] <= s[0] and s[1] <= o[1] for o in others):
+                want.add(s)
+        assert personal_data.outermost(known, new) == sorted(want)
+
+
+def test_toxic_segments_equal_a_search_of_all_stretches():
+    def best(scores, a, b):
+        """The highest stretch between two places, then those on both sides of it."""
+        found = max(((sum(scores[i:j]), -i, -j) for i in range(a, b) for j in range(i + 1, b + 1)), default=(0, 0, 0))
+        if found[0] <= 0:
+            return []
+        i, j = -found[1], -found[2]
+        return [*best(scores, a, i), (i, j), *best(scores, j, b)]
+
+    rng = random.Random(1)
+    model = toxicity.ToxicityModel(toxicity.np.zeros(0, "u8"), toxicity.np.zeros(0), -0.7)
+    for _ in range(100):
+        scores = [rng.choice([-0.7, -0.7, 0.3, 1.7]) + (rng.random() / 100) for _ in range(rng.randint(1, 20))]
+        scores = [x if x > 0 else -0.7 for x in scores]
+        at = [i for i, x in enumerate(scores) if x > 0]
+        got = model.segments(toxicity.np.array(at, int), toxicity.np.array([scores[i] for i in at]))
+        assert [(a, b) for a, b, _ in got] == best(scores, 0, len(scores))
+
+
+def test_languages_are_learned_from_long_texts_too(spark):
+    """Two invented languages, one of which only has very long texts; a fraction is no letter."""
+    rows = [(1, "abba acca adda " * 5000, "aa"), (2, "xuxu yuyu zuzu " * 20, "uu"), (3, "abba acca", None), (4, "½", None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    got = _by_id(language.predict_language(docs, language.learn_languages(docs), ["doc_id"]))
+    assert {i: r.lang_pred for i, r in got.items()} == {1: "aa", 2: "uu", 3: "aa", 4: "und"}
