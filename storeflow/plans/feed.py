@@ -36,3 +36,8 @@ def array_field(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nested_filter(spark: SparkSession, tables_dir: str, ram: str = "8GB") -> DataFrame:
     """Delivered products whose RAM feature equals ``ram``."""
     return nested.products_with_ram(nested.feed_products(_parsed(spark, tables_dir)), ram)
+
+
+def feed_schema_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields that deliveries really hold, compared with the declared ones."""
+    return nested.field_audit(read_table(spark, tables_dir, "product_feed"))
