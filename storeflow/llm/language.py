@@ -47,7 +47,8 @@ def learn_languages(labelled: DataFrame, lang: str = "lang", text: str = "text",
     order = Window.partitionBy("lang").orderBy("turn")
     first = usable.select("lang", "turn", F.row_number().over(order).alias("_rank")).where(F.col("_rank") <= SAMPLE_ROWS)
     last = first.groupBy("lang").agg(F.max("turn").alias("last"))
-    sample = usable.join(last, "lang").where("turn <= last").select("lang", "turn", F.substring("text", 1, DICTIONARY_BYTES).alias("text"))
+    # One row per language, for each of which the driver will hold a whole dictionary.
+    sample = usable.join(F.broadcast(last), "lang").where("turn <= last").select("lang", "turn", F.substring("text", 1, DICTIONARY_BYTES).alias("text"))
     texts: dict[str, list[bytes]] = {}
     for row in sorted(set(sample.collect())):
         texts.setdefault(row["lang"], []).append(_plain(row["text"]))
