@@ -75,9 +75,19 @@ def quarantine_corrupt(spark: SparkSession, path: str, out_dir: str) -> DataFram
     return bad
 
 
+def _lenient(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A row for every data line. Spark's reader skips blank ones, which hold nothing but the start of the first field."""
+    first, *rest = schema.fields
+    blank = sources.read_blank_lines(spark, path).select(
+        F.nullif("value", F.lit("")).try_cast(first.dataType).alias(first.name),
+        *(F.lit(None).cast(field.dataType).alias(field.name) for field in rest),
+    )
+    return sources.read_csv(spark, path, schema, mode="PERMISSIVE").unionByName(blank)
+
+
 def csv_permissive(spark: SparkSession, path: str) -> DataFrame:
-    """Employee files all as strings: malformed rows kept, extra fields cut, missing NULL."""
-    return sources.read_csv(spark, path, EMPLOYEE_TEXT_SCHEMA, mode="PERMISSIVE")
+    """Employee files all as strings: malformed and blank lines kept, extra fields cut, missing NULL."""
+    return _lenient(spark, path, EMPLOYEE_TEXT_SCHEMA)
 
 
 def csv_dropmalformed(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
@@ -124,7 +134,7 @@ def csv_declared(spark: SparkSession, path: str) -> DataFrame:
     schema = flat_schema(
         "emp_id int, full_name string, age_years int, pay int, home string, heir string"
     )
-    return sources.read_csv(spark, path, schema, mode="PERMISSIVE")
+    return _lenient(spark, path, schema)
 
 
 def json_lines(spark: SparkSession, path: str, out_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import json
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -157,3 +158,13 @@ def test_lines_without_text_are_accounted_for(spark, scratch):
     Path(scratch, "tsv").mkdir()
     Path(scratch, "tsv", "a.tsv").write_text("a\tb\n\t\t\n   \n\nc\n")
     assert files.tsv_gzip_glob(spark, f"{scratch}/tsv").count() == 4
+
+
+def test_lenient_reads_keep_blank_lines(spark, scratch):
+    """A made-up delivery of four data lines, two of them blank."""
+    Path(scratch, "staff.csv").write_text("id,name,age,salary,address,nominee\n1,Ann,30,9,here,\n\n  \n2,Bo\n")
+    permissive, declared = (sorted(map(str, read(spark, scratch).select(*cols).collect())) for read, cols in (
+        (files.csv_permissive, ("id", "name")), (files.csv_declared, ("emp_id", "full_name")),
+    ))
+    assert permissive == sorted(["Row(id='1', name='Ann')", "Row(id=None, name=None)", "Row(id='  ', name=None)", "Row(id='2', name='Bo')"])
+    assert declared == sorted(["Row(emp_id=1, full_name='Ann')", *["Row(emp_id=None, full_name=None)"] * 2, "Row(emp_id=2, full_name='Bo')"])
