@@ -75,6 +75,20 @@ def quarantine_corrupt(spark: SparkSession, path: str, out_dir: str) -> DataFram
     return bad
 
 
+def quarantine_reasons(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Malformed employee lines as they were delivered, each with why: ``field_count`` or ``bad_integer``.
+
+    They are the lines that :func:`employee_csv_ingest` leaves out. Commas
+    between double quotes part no fields; a line with both faults has a wrong
+    field count. The rows are stored in ``out_dir/quarantine``, overwriting.
+    """
+    _, bad = parse_with_quarantine(spark, path, EMPLOYEE_SCHEMA, out_dir)
+    fields = F.size(F.split(F.regexp_replace(CORRUPT, '"[^"]*("|$)', ""), ","))
+    reason = F.when(fields != len(EMPLOYEE_SCHEMA), "field_count").otherwise("bad_integer")
+    sinks.write_parquet(bad.withColumn("reason", reason), f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/quarantine")
+
+
 def _lenient(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A row for every data line. Spark's reader skips blank ones, which hold nothing but the start of the first field."""
     first, *rest = schema.fields

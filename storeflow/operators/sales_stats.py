@@ -9,12 +9,13 @@ mergeable sketches (HyperLogLog++ and quantile summaries) for the same reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeflow.functions.columns import year_month
 from storeflow.functions.ordering import first_rows, with_position
 from storeflow.operators.star import bounded_broadcast, latest_product_per_name
+from storeflow.session import checkpointed
 
 
 def distinct_sales(sales: DataFrame) -> DataFrame:
@@ -119,3 +120,48 @@ def sales_after_expiry(sales: DataFrame, products: DataFrame) -> DataFrame:
         .filter(F.col("expiry_date").isNotNull() & (F.col("sales_date") >= F.col("expiry_date")))
         .select("store_id", "product_name", "sales_date", "expiry_date", "total_cost")
     )
+
+
+def customer_retention(sales: DataFrame) -> DataFrame:
+    """Customers active in each month after their first purchase, per month of first purchase.
+
+    Sales without a customer are ignored. Customers shrink to one row per
+    month with sales before anything is compared, so a busy one is no burden.
+    """
+    month = F.year("sales_date") * 12 + F.month("sales_date") - 1
+    active = sales.where("customer_id is not null").select("customer_id", month.alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    months = active.withColumn("cohort", first).groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since"))
+    counted = months.agg(F.count(F.lit(1)).alias("active_customers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))
+    name = F.format_string("%04d-%02d", F.floor(F.col("cohort") / 12), F.col("cohort") % 12 + 1)
+    return counted.select(name.alias("cohort_month"), F.col("months_since").cast("int"), "active_customers", size.alias("cohort_size"))
+
+
+#: Size of the sketches that count customers, as a power of two. Their usual error is 0.8 %.
+SKETCH_SIZE = 14
+
+
+def sales_cube(sales: DataFrame) -> DataFrame:
+    """Sales, rows and estimated customers by store, product and month, with totals of every combination.
+
+    The sales are read once. Each store, product and month is stored with a
+    sketch of its customers, and the totals merge those sketches, because
+    distinct customers cannot be added up. ``level`` names the columns a row
+    is about, which tells a NULL product from a total over all products.
+    """
+    columns = ["store_id", "product_name", "sales_month"]
+    cells = sales.groupBy("store_id", "product_name", year_month("sales_date").alias("sales_month")).agg(
+        F.sum(F.col("total_cost").cast("bigint")).alias("total_sales"),
+        F.count(F.lit(1)).alias("sale_rows"),
+        F.hll_sketch_agg("customer_id", F.lit(SKETCH_SIZE)).alias("customers"),
+    )
+    cells = checkpointed(cells, "sales-cells")
+    totals = cells.cube(*columns).agg(
+        *(F.when(F.grouping(c) == 0, F.lit(c)).alias(f"_{c}") for c in columns),
+        F.sum("total_sales").alias("total_sales"),
+        F.sum("sale_rows").alias("sale_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers"),
+    )
+    level = F.concat_ws(",", *(f"_{c}" for c in columns))
+    return totals.select(F.when(level == "", "all").otherwise(level).alias("level"), *columns, "total_sales", "sale_rows", "customers")

@@ -1,6 +1,6 @@
-"""Joins along time: what came last before an event, and which periods overlap.
+"""Events along time: what came last before, which periods overlap, sessions and moving averages.
 
-Both cut time into slices, so that a user or customer with very many rows is
+All cut time into slices, so that a user or customer with very many rows is
 spread over many tasks. Only one small row per slice is carried to the next.
 """
 
@@ -84,3 +84,66 @@ def overlapping_periods(periods: DataFrame, owner: str, key: str, start: str, en
     return pairs.select(
         "owner", F.col("key1").alias("first"), F.col("key2").alias("second"), begin.alias("overlap_start"), stop.alias("overlap_end")
     )
+
+
+def joined_sessions(parts: DataFrame, gap_seconds: int, *within: str) -> DataFrame:
+    """Sessions of a user joined where one starts at most ``gap_seconds`` after another's end.
+
+    ``parts`` holds ``user_id``, ``session_start``, ``session_end`` and
+    ``events``. With ``within``, only sessions that agree in these columns are joined.
+    """
+    order = Window.partitionBy("user_id", *within).orderBy("session_start", "session_end")
+    reach = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.col("session_start") > reach + F.make_dt_interval(secs=F.lit(gap_seconds))
+    numbered = parts.withColumn("_apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("_session", F.sum("_apart").over(order))
+    joined = numbered.groupBy("user_id", *within, "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("events").alias("events")
+    )
+    return joined.select("user_id", "session_start", "session_end", "events")
+
+
+def sessions(events: DataFrame, gap_seconds: int, user: str = "user_id", time: str = "ts", slice_by: str = SLICE) -> DataFrame:
+    """``user_id``, ``session_start``, ``session_end`` and ``events`` of each user's runs of events.
+
+    Neighbouring events belong together if they are at most ``gap_seconds``
+    apart; events without user or time are left out. Each slice of time is cut
+    into sessions first, so only those, not all its events, meet in one task.
+    """
+    moments = events.where(F.col(user).isNotNull() & F.col(time).isNotNull()).groupBy(F.col(user).alias("user_id"), F.col(time).alias("session_start"))
+    moments = moments.agg(F.count(F.lit(1)).alias("events")).withColumn("session_end", F.col("session_start"))
+    return joined_sessions(joined_sessions(moments.withColumn("part", F.date_trunc(slice_by, "session_start")), gap_seconds, "part"), gap_seconds)
+
+
+def moving_average(
+    events: DataFrame, span_seconds: int, user: str = "user_id", time: str = "ts", value: str = "value"
+) -> DataFrame:
+    """``events`` with ``readings`` and ``moving_average`` of the user's values over the past ``span_seconds``.
+
+    The window ends with the row's own time, which counts, like other rows of
+    that time, and so does the moment ``span_seconds`` before. NULL values are
+    not counted. Without user or time there are 0 readings and no average.
+
+    Every value is added when it comes in and taken away when it is too old,
+    so a running total serves all windows. Time is cut into slices of one span.
+    A slice starts with the total of the one before it, one row per user, so
+    long histories are spread over many tasks.
+    """
+    span = span_seconds * 1_000_000
+    known = events.where(F.col(user).isNotNull() & F.col(time).isNotNull())
+    moments = known.groupBy(F.col(user).alias("_user"), F.col(time).alias("_time")).agg(F.sum(value).alias("_sum"), F.count(value).alias("_n"))
+    moments = moments.withColumn("_at", F.unix_micros(F.col("_time").cast("timestamp"))).withColumn("_part", F.floor(F.col("_at") / span))
+    moments = checkpointed(moments.withColumn("_sum", F.coalesce("_sum", F.lit(0.0))), "moments")
+    start = moments.groupBy("_user", (F.col("_part") + 1).alias("_part")).agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
+    start = start.select("_user", F.lit(None).cast(moments.schema["_time"].dataType).alias("_time"), "_sum", "_n", (F.col("_part") * span - 1).alias("_at"), "_part")
+    gone = moments.select(
+        "_user", F.lit(None).alias("_time"), (-F.col("_sum")).alias("_sum"), (-F.col("_n")).alias("_n"), (F.col("_at") + span + 1).alias("_at"), (F.col("_part") + 1).alias("_part")
+    )
+    changes = moments.select(*start.columns).unionAll(start).unionAll(gone)
+    so_far = Window.partitionBy("_user", "_part").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = changes.select("_user", "_time", F.sum("_sum").over(so_far).alias("_sum"), F.sum("_n").over(so_far).alias("_n")).where("_time is not null")
+    joined = events.join(totals, (events[user] == F.col("_user")) & (events[time] == F.col("_time")), "left")
+    return joined.select(
+        *(events[c] for c in events.columns),
+        F.coalesce("_n", F.lit(0)).cast("bigint").alias("readings"),
+        F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias("moving_average"),
+    )

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from storeflow.operators import hierarchy, timelines
 from storeflow.sources.tables import RetailTables, read_table
 
+#: The past that an event's value is set against: seven days, in seconds.
+AVERAGE_SPAN = 7 * 86_400
+
 
 def previous_other_event(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each event with the last thing its user did before it of another kind, such as the click before an error."""
@@ -33,3 +36,9 @@ def manager_team_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each member of the sales team with their own sales and those of everyone below them."""
     tables = RetailTables(spark, tables_dir)
     return hierarchy.team_sales(tables.sales_team, tables.sales)
+
+
+def user_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event's value beside its user's average over the past seven days, to spot unusual ones."""
+    events = read_table(spark, tables_dir, "events").select("event_id", "ts", "user_id", "value")
+    return timelines.moving_average(events, AVERAGE_SPAN)

@@ -33,3 +33,29 @@ own AS (
 SELECT o.id, o.full_name, count(b.id) AS team_size, o.own_sales, coalesce(sum(b.own_sales), 0)::BIGINT AS team_sales
 FROM own o LEFT JOIN reach r ON r.above = o.id AND r.below <> o.id LEFT JOIN own b ON b.id = r.below
 GROUP BY o.id, o.full_name, o.own_sales"""
+
+USER_MOVING_AVERAGE = """
+SELECT event_id, ts, user_id, value,
+  CASE WHEN user_id IS NULL OR ts IS NULL THEN 0 ELSE count(value) OVER past END AS readings,
+  CASE WHEN user_id IS NOT NULL AND ts IS NOT NULL THEN avg(value) OVER past END AS moving_average
+FROM events
+WINDOW past AS (PARTITION BY user_id ORDER BY ts RANGE BETWEEN INTERVAL 168 HOURS PRECEDING AND CURRENT ROW)"""
+
+_RUNS = """
+WITH seen AS (SELECT DISTINCT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+marked AS (
+  SELECT user_id, ts, (ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > INTERVAL {gap})::INTEGER AS apart FROM seen
+),
+runs AS (
+  SELECT user_id, ts, sum(coalesce(apart, 0)) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS run FROM marked
+),
+found AS (SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events FROM runs GROUP BY user_id, run)"""
+
+USER_SESSIONS = _RUNS.format(gap="6 HOURS") + "\nSELECT * FROM found"
+
+SILENT_USERS = _RUNS.format(gap="48 HOURS") + """
+SELECT * FROM (
+  SELECT user_id, session_end AS silent_since, session_end + INTERVAL 48 HOURS AS alert_at,
+    lead(session_start) OVER (PARTITION BY user_id ORDER BY session_start) AS returned_at
+  FROM found
+) WHERE returned_at IS NOT NULL OR alert_at < (SELECT max(ts) FROM seen)"""

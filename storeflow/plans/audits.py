@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeflow.operators import cleaning, hierarchy, quality, sales_stats
+from storeflow.operators import cleaning, hierarchy, quality, reconciliation, sales_stats
 from storeflow.sources.tables import RetailTables, read_sales_wall_clock, table_path
 
 
@@ -95,3 +95,18 @@ def sales_team_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each salesperson's top manager, chain depth and whether the chain loops."""
     return hierarchy.resolve_chains(RetailTables(spark, tables_dir).sales_team)
 
+
+def sales_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why the reports' monthly totals differ from the recorded sales: lost, multiplied and resent cost."""
+    t = RetailTables(spark, tables_dir)
+    return reconciliation.sales_reconciliation(t.sales, cleaning.clean_customers(t.customers), t.products, t.stores, t.sales_team)
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each month of first purchase come back in later months."""
+    return sales_stats.customer_retention(RetailTables(spark, tables_dir).sales)
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and customers by store, product and month, with all subtotals."""
+    return sales_stats.sales_cube(RetailTables(spark, tables_dir).sales)

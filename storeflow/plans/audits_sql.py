@@ -100,3 +100,35 @@ walk(id, cur, depth, path, cyc, done) AS (
   FROM walk w JOIN e ON e.id = w.cur WHERE NOT w.done
 )
 SELECT id, cur AS top_id, CAST(depth AS INTEGER) AS depth, cyc AS cycle FROM walk WHERE done"""
+
+_SALES_COLUMNS = "customer_id, store_id, product_name, sales_date, sales_person_id, price, quantity, total_cost, additional_column, received_at"
+
+SALES_RECONCILIATION = f"""WITH {CLEAN_CUSTOMERS_CTE},
+counted AS (
+  SELECT year(sales_date)::INTEGER AS Year, month(sales_date)::INTEGER AS Month, coalesce(total_cost, 0)::BIGINT AS cost,
+    (SELECT count(*) FROM clean_customers c WHERE c.customer_id = f.customer_id)
+      * (SELECT count(*) FROM dim_product p WHERE p.name = f.product_name)
+      * (SELECT count(*) FROM dim_store s WHERE s.id = f.store_id)
+      * (SELECT count(*) FROM dim_sales_team t WHERE t.id = f.sales_person_id) AS copies,
+    row_number() OVER (PARTITION BY {_SALES_COLUMNS}) AS nth
+  FROM fact_sales f
+)
+SELECT Year, Month, sum(cost)::BIGINT AS sales_cost, coalesce(sum(cost) FILTER (copies = 0), 0)::BIGINT AS lost_cost,
+  coalesce(sum(cost * (copies - 1)) FILTER (copies > 0), 0)::BIGINT AS multiplied_cost, sum(cost * copies)::BIGINT AS report_cost,
+  coalesce(sum(cost) FILTER (nth > 1), 0)::BIGINT AS resent_cost
+FROM counted GROUP BY 1, 2"""
+
+CUSTOMER_RETENTION = """WITH firsts AS (
+  SELECT customer_id, date_trunc('month', min(sales_date)) AS cohort FROM fact_sales WHERE customer_id IS NOT NULL GROUP BY 1
+),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM firsts GROUP BY 1)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, datediff('month', cohort, sales_date)::INTEGER AS months_since,
+  count(DISTINCT customer_id) AS active_customers, any_value(cohort_size) AS cohort_size
+FROM fact_sales JOIN firsts USING (customer_id) JOIN sizes USING (cohort) GROUP BY 1, 2"""
+
+#: With exact numbers of customers, which the cube estimates.
+SALES_CUBE = """WITH sales AS (SELECT *, strftime(sales_date, '%Y-%m') AS sales_month FROM fact_sales)
+SELECT coalesce(nullif(concat_ws(',', CASE WHEN grouping(store_id) = 0 THEN 'store_id' END, CASE WHEN grouping(product_name) = 0
+    THEN 'product_name' END, CASE WHEN grouping(sales_month) = 0 THEN 'sales_month' END), ''), 'all') AS level,
+  store_id, product_name, sales_month, sum(total_cost)::BIGINT AS total_sales, count(*) AS sale_rows, count(DISTINCT customer_id) AS customers
+FROM sales GROUP BY CUBE (store_id, product_name, sales_month)"""

@@ -117,7 +117,7 @@ LANDING_TABLES = {
 
 # What users and customers did; only the columns that queries read are declared.
 ACTIVITY_TABLES = {
-    "events": flat_schema("event_id bigint, ts timestamp, user_id bigint, event_type string, value double"),
+    "events": flat_schema("event_id bigint, ts timestamp, user_id bigint, event_type string, value double, props string"),
     "orders": flat_schema("o_orderkey bigint, o_custkey bigint, o_orderdate timestamp"),
     "lineitem": flat_schema("l_orderkey bigint, l_shipdate timestamp"),
 }

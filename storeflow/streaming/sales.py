@@ -21,15 +21,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storeflow import schemas
 from storeflow.session import checkpointed
 from storeflow.streaming.runs import finish, trigger_options
 
 
-def arrival_period() -> Column:
-    """Thirty days of arrival in UTC, counted from 1970, by which stored rows are laid out."""
-    return F.coalesce(F.floor(F.unix_seconds("received_at") / (30 * 86_400)).cast("int"), F.lit(-1))
+def period_of(time: str, days: int) -> Column:
+    """The stretch of ``days`` days in UTC, counted from 1970, by which stored rows are laid out."""
+    return F.coalesce(F.floor(F.unix_seconds(time) / (days * 86_400)).cast("int"), F.lit(-1))
 
 
 def sales_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 8) -> DataFrame:
@@ -41,35 +42,37 @@ def sales_stream(spark: SparkSession, landing: str, max_files_per_trigger: int =
     )
 
 
-def _stored(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.schema(schemas.SALES).parquet(table_dir)
+def _stored(spark: SparkSession, table_dir: str, schema: StructType = schemas.SALES) -> DataFrame:
+    return spark.read.schema(schema).parquet(table_dir)
 
 
-def _create(spark: SparkSession, table_dir: str) -> None:
+def create_table(spark: SparkSession, table_dir: str, schema: StructType = schemas.SALES) -> None:
     """Lay down an empty batch, so the table can be read before its first row."""
-    empty = spark.createDataFrame([], schemas.SALES)
+    empty = spark.createDataFrame([], schema)
     empty.write.mode("overwrite").parquet(f"{table_dir}/batch=-1/period=-1")
 
 
-def store_new_rows(batch: DataFrame, batch_id: int, table_dir: str) -> DataFrame:
+def store_new_rows(
+    batch: DataFrame, batch_id: int, table_dir: str, schema: StructType = schemas.SALES, time: str = "received_at", days: int = 30
+) -> DataFrame:
     """Store the distinct rows of a batch that no other batch has stored, and return them."""
     spark = batch.sparkSession
-    rows = checkpointed(batch.distinct(), "sales-batch")
-    periods = [row[0] for row in rows.select(arrival_period()).distinct().collect()]
-    earlier = _stored(spark, table_dir).where((F.col("batch") != batch_id) & F.col("period").isin(periods))
+    rows = checkpointed(batch.distinct(), "new-rows")
+    periods = [row[0] for row in rows.select(period_of(time, days)).distinct().collect()]
+    earlier = _stored(spark, table_dir, schema).where((F.col("batch") != batch_id) & F.col("period").isin(periods))
     new = rows.subtract(earlier.select(*rows.columns))
-    laid_out = new.withColumn("period", arrival_period()).hint("rebalance", "period")
+    laid_out = new.withColumn("period", period_of(time, days)).hint("rebalance", "period")
     laid_out.write.mode("overwrite").partitionBy("period").parquet(
         f"{table_dir}/batch={batch_id}"
     )
-    return _stored(spark, table_dir).where(F.col("batch") == batch_id).select(*rows.columns)
+    return _stored(spark, table_dir, schema).where(F.col("batch") == batch_id).select(*rows.columns)
 
 
 def run_sales_ingest(
     spark: SparkSession, landing: str, table_dir: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append newly delivered distinct sales to the bronze table: once (then stop) or every ``every``."""
-    _create(spark, table_dir)
+    create_table(spark, table_dir)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         store_new_rows(batch, batch_id, table_dir)
@@ -116,7 +119,7 @@ def run_monthly_spend(
     partials when read.
     """
     rows_dir = f"{table_dir}/rows"
-    _create(spark, rows_dir)
+    create_table(spark, rows_dir)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         partials = _monthly_partials(store_new_rows(batch, batch_id, rows_dir))
