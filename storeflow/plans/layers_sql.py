@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from storeflow.plans.retail_sql import CLEAN_CUSTOMERS_CTE, CUSTOMER_MONTHLY_PURCHASE, WIDE_CTE
+from storeflow.plans.retail_sql import CLEAN_CUSTOMERS_CTE, CLEAN_CUSTOMERS_FIXED, CUSTOMER_MONTHLY_PURCHASE, WIDE_CTE
 
 BRONZE_REFRESH = f"""WITH {CLEAN_CUSTOMERS_CTE}
 SELECT 'dim_customer' AS table_name, count(*) AS row_count FROM clean_customers
@@ -18,6 +18,18 @@ UNION ALL SELECT 'sales_team_mart', count(*) FROM wide"""
 
 RETAIL_FULL_REFRESH = CUSTOMER_MONTHLY_PURCHASE
 
+RETAIL_FULL_REFRESH_FIXED = f"""WITH clean AS ({CLEAN_CUSTOMERS_FIXED}),
+one_customer AS (
+  SELECT * FROM clean QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY first_name, last_name,
+    address NULLS FIRST, pincode, phone_number NULLS FIRST, customer_joining_date) = 1
+)
+SELECT f.customer_id, first_name || ' ' || last_name AS full_name, month(sales_date)::INTEGER AS Month, year(sales_date)::INTEGER AS Year,
+  address, phone_number, sum(total_cost)::DECIMAL(18,2) AS Monthly_Purchase
+FROM fact_sales f JOIN one_customer c ON c.customer_id = f.customer_id
+WHERE product_name IN (SELECT name FROM dim_product) AND store_id IN (SELECT id FROM dim_store)
+  AND sales_person_id IN (SELECT id FROM dim_sales_team)
+GROUP BY ALL"""
+
 # Declared mart columns and their Spark SQL type names.
 _MART_COLUMNS = {
     "customer_mart": [

@@ -93,6 +93,11 @@ CUSTOMER_MART = flat_schema(
     "pincode int, phone_number int, sales_date date, total_cost int"
 )
 
+CUSTOMER_MART_FIXED = flat_schema(
+    "customer_id bigint, first_name string, last_name string, address string, "
+    "pincode string, phone_number string, sales_date date, total_cost int"
+)
+
 SALES_TEAM_MART = flat_schema(
     "store_id bigint, sales_person_id bigint, sales_person_first_name string, "
     "sales_person_last_name string, store_manager_name string, manager_id double, "
