@@ -147,3 +147,17 @@ def moving_average(
         F.coalesce("_n", F.lit(0)).cast("bigint").alias("readings"),
         F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias("moving_average"),
     )
+
+
+def followed_within(first: DataFrame, second: DataFrame, span_seconds: int) -> DataFrame:
+    """Every row of ``first`` with the rows of ``second`` that follow it within ``span_seconds``, the same moment included.
+
+    Both hold ``user_id``, ``ts`` and the struct ``row``; the result holds
+    ``first`` and ``second``. Rows meet in slices of one span. A first row also
+    enters the next slice, and each second row lies in one, so no pair appears twice.
+    """
+    part = F.floor(F.unix_micros("ts") / (span_seconds * 1_000_000))
+    one = first.select("user_id", F.explode(F.array(part, part + 1)).alias("part"), F.col("ts").alias("_from"), F.col("row").alias("first"))
+    two = second.select("user_id", part.alias("part"), "ts", F.col("row").alias("second"))
+    met = one.join(two, ["user_id", "part"])
+    return met.where(F.col("ts").between(F.col("_from"), F.col("_from") + F.make_dt_interval(secs=F.lit(span_seconds)))).select("first", "second")

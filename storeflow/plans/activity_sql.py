@@ -59,3 +59,11 @@ SELECT * FROM (
     lead(session_start) OVER (PARTITION BY user_id ORDER BY session_start) AS returned_at
   FROM found
 ) WHERE returned_at IS NOT NULL OR alert_at < (SELECT max(ts) FROM seen)"""
+
+CLICKS_AND_PURCHASES = """
+WITH seen AS (SELECT DISTINCT * FROM events),
+clicks AS (SELECT * FROM seen WHERE event_type = 'click'),
+purchases AS (SELECT * FROM seen WHERE event_type = 'purchase')
+SELECT coalesce(c.user_id, p.user_id) AS user_id, c.event_id AS click_id, c.ts AS click_ts,
+  p.event_id AS purchase_id, p.ts AS purchase_ts, p.value AS purchase_value
+FROM clicks c FULL JOIN purchases p ON c.user_id = p.user_id AND p.ts >= c.ts AND p.ts <= c.ts + INTERVAL 24 HOURS"""
