@@ -6,7 +6,7 @@ import datetime
 import json
 
 import pytest
-from oracle import assert_same
+from oracle import assert_same, duck
 from pyspark.sql import functions as F
 
 from storeflow.operators import hierarchy, nested, timelines
@@ -25,6 +25,16 @@ def test_query_equals_sql(spark, data_root, folder, query):
     assert_same(query(spark, str(data_root / folder)), str(data_root / folder), QUERIES[query])
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_moving_average_equals_sql(spark, data_root, folder):
+    order = lambda rows: sorted(rows, key=lambda r: str(tuple(r)[:5]))
+    got = order(tuple(r) for r in activity.user_moving_average(spark, str(data_root / folder)).collect())
+    with duck(str(data_root / folder)) as con:
+        want = order(con.sql(activity_sql.USER_MOVING_AVERAGE).fetchall())
+    assert [r[:5] for r in got] == [r[:5] for r in want]
+    assert [r[5] for r in got] == pytest.approx([r[5] for r in want])
+
+
 def test_last_event_of_another_kind_is_carried_over_many_slices(spark):
     day = datetime.datetime(2024, 1, 1)
     kinds = ["view", "click", *["click"] * 6, "view", None, "click"]

@@ -168,3 +168,16 @@ def test_lenient_reads_keep_blank_lines(spark, scratch):
     ))
     assert permissive == sorted(["Row(id='1', name='Ann')", "Row(id=None, name=None)", "Row(id='  ', name=None)", "Row(id='2', name='Bo')"])
     assert declared == sorted(["Row(emp_id=1, full_name='Ann')", *["Row(emp_id=None, full_name=None)"] * 2, "Row(emp_id=2, full_name='Bo')"])
+
+
+def test_quarantine_tells_field_count_from_bad_integer(spark, scratch):
+    """Invented lines; commas between quotes part no fields, and a line with both faults has a wrong count."""
+    lines = {
+        '1,Ann,30,10,"Elm, 5",Bo': None, "2,Bo,,,,": None, "x,Cy,30,10,Oak,": "bad_integer", "3,Di,30.5,10,Oak,": "bad_integer",
+        "4,Ed,30,9999999999,Oak,": "bad_integer", "5,Flo,30": "field_count", "y,Gus,30,10,Oak,Hal,Ida": "field_count", "": "field_count", "  ": "field_count",
+    }
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.csv", "w") as out:
+        out.write("\n".join(["id,name,age,salary,address,nominee", *lines]) + "\n")
+    found = {r.corrupt_record: r.reason for r in files.quarantine_reasons(spark, f"{scratch}/in", f"{scratch}/out").collect()}
+    assert found == {line: reason for line, reason in lines.items() if reason}
