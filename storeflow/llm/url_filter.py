@@ -71,10 +71,9 @@ def rule_of(host: Column, path: Column, rules: tuple = RULES) -> Column:
 
 
 def links(pages: DataFrame) -> DataFrame:
-    """Pairs of aliases ``a`` and ``b`` joined by a redirect or a canonical link in the page."""
-    found = pages.select(
-        "url", F.explode(F.array(*(F.regexp_extract("html", p, 1) for p in (CANONICAL, REFRESH)))).alias("_to")
-    ).where(F.col("_to") != "")
+    """Pairs of aliases ``a`` and ``b`` joined by a redirect or a canonical link, one for each link in a page."""
+    targets = F.concat(*(F.regexp_extract_all("html", F.lit(pattern), 1) for pattern in (CANONICAL, REFRESH)))
+    found = pages.select("url", F.explode(targets).alias("_to")).select("url", F.regexp_replace("_to", "(?i)&amp;", "&").alias("_to"))
     site = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
     folder = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*(?:/[^?#]*/|/)?)", 1)
     target = (

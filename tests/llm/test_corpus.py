@@ -260,7 +260,7 @@ def test_toxic_passage_is_found(spark):
 
 
 def test_blocked_pages_take_their_aliases_along(spark):
-    """Invented pages; the second and third lead to a blocked and to an allowed one."""
+    """Invented pages; some lead to a blocked or an allowed one, by any of their links."""
     link = '<link rel="canonical" href="{}">'
     rows = [
         (1, "https://shop.com/de/1", ""),
@@ -270,6 +270,10 @@ def test_blocked_pages_take_their_aliases_along(spark):
         (5, None, None),
         (6, "no address", ""),
         (7, "https://sub.Example.org/en/12", ""),
+        (8, "http://two.net/a", link.format("/c") + link.format("https://shop.com/de/1")),
+        (9, "http://two.net/c", ""),
+        (10, "http://two.net/d", link.format("http://two.net/e?k=1&amp;n=2")),
+        (11, "http://two.net/e?k=1&n=2", '<meta http-equiv="refresh" content="0; url=/a">'),
     ]
     got = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_pages(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
     assert got == {
@@ -280,6 +284,7 @@ def test_blocked_pages_take_their_aliases_along(spark):
         5: (None, "allow"),
         6: (None, "allow"),
         7: ("example.org/en/1", "block"),
+        **dict.fromkeys(range(8, 12), (None, "block")),
     }
 
 
