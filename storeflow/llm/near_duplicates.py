@@ -13,7 +13,10 @@ connected by then, through any bucket, needs no further comparison. A
 document that was compared with all the others of a bucket leaves it, and a
 bucket is settled when the rest of it is connected, so no link between
 groups is lost. What is not settled after the first comparison is dealt anew
-by rare shingles, which parts documents that only quote the same passage.
+by rare shingles, which parts documents that only quote the same passage. How
+many shingles two documents can still have in common there limits the sizes
+that may be linked, so most of those that hold too much text of their own are
+done without any comparison.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeflow.llm.bits import key_filter, maybe_in
@@ -118,12 +121,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Equal sets are one class from here on, so copies never meet each other.
     known = sketches.where("doc_id is not null and n_shingles > 0")
     classes = checkpointed(
-        known.groupBy("mark").agg(F.min_by("keys", "doc_id").alias("keys"), F.min("doc_id").alias("id")), "classes"
+        known.groupBy("mark").agg(
+            F.min_by("keys", "doc_id").alias("keys"), F.min("doc_id").alias("id"), F.max("n_shingles").alias("size")
+        ),
+        "classes",
     )
-    entries = classes.select("id", F.explode("keys").alias("key"))
+    entries = classes.select("id", "size", _reach(F.col("size")).alias("reach"), F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("key")
     # Until documents are connected, each is a component of its own.
-    buckets = checkpointed(entries.join(shared, "key").select("key", "id", F.col("id").alias("of")), "buckets")
+    buckets = checkpointed(entries.join(shared, "key").select("key", "id", F.col("id").alias("of"), "size", "reach"), "buckets")
     met = checkpointed(buckets.select("id").distinct(), "met")
     held = docs.where(F.col("doc_id").isNotNull() & maybe_in(key_filter(F.col("id"), met), F.col("doc_id")))
     sets = held.select("doc_id", "text").mapInArrow(_shingles, "id bigint, shingles array<bigint>")
@@ -131,20 +137,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     edges, shares, each, refined = None, 1, 1, False
     while not buckets.isEmpty():
         turn = F.xxhash64("id", F.lit(shares))
-        place = F.row_number().over(Window.partitionBy("key", F.pmod(turn, F.lit(shares))).orderBy(turn))
+        # The farther a document reaches in a bucket of rare shingles, the less it adds to what all of them share.
+        order = [F.desc("reach"), turn] if refined else [turn]
+        place = F.row_number().over(Window.partitionBy("key", F.pmod(turn, F.lit(shares))).orderBy(*order))
         hubs = buckets.withColumn("_place", place).where(F.col("_place") <= each)
-        hubs = checkpointed(hubs.select("key", F.col("id").alias("hub"), F.col("of").alias("_of")), "hubs")
-        pairs = buckets.join(hubs, "key").where("of != _of").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+        hubs = hubs.select("key", F.col("id").alias("hub"), *(F.col(c).alias(f"_{c}") for c in ("of", "size", "reach")))
+        hubs = checkpointed(hubs, "hubs")
+        pairs = buckets.join(hubs, "key").where("of != _of and size <= _reach and _size <= reach")
+        pairs = pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
         found = downward(_similar(pairs.distinct(), sets))
         edges = checkpointed(found if edges is None else edges.unionAll(found).distinct(), "edges")
         for _ in range(TURNS):
             edges = rewired(edges)
-        buckets = _open_buckets(buckets, hubs, labels(edges))
+        rest = _without_hubs(buckets, hubs, labels(edges))
         if not refined:
             # Documents that only quote the same passages would all have to be compared with each other.
-            buckets, refined, shares, each = _by_rare_shingles(buckets, sets), True, 2, 1
+            buckets, refined, shares, each = _by_rare_shingles(_unconnected(rest), sets), True, 2, 1
         else:
-            shares, each = shares * each, HUBS
+            buckets, shares, each = _unconnected(_within_reach(rest)), shares * each, HUBS
     if edges is not None:
         groups = labels(straightened(edges))
     else:
@@ -163,14 +173,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def _open_buckets(buckets: DataFrame, hubs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Bucket entries that still lack comparisons: without the hubs, and without buckets that are all connected."""
-    rest = buckets.join(hubs.select("key", F.col("hub").alias("id")), ["key", "id"], "left_anti").select("key", "id")
-    rest = rest.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "id", F.coalesce("component", "id").alias("of")
-    )
-    apart = rest.groupBy("key").agg(F.min("of").alias("_low"), F.max("of").alias("_high")).where("_low != _high")
-    return checkpointed(rest.join(apart.select("key"), "key"), "buckets")
+def _reach(common: Column, size: Column | None = None) -> Column:
+    """Size of the largest set that one of ``size`` can be linked with if they share at most ``common`` shingles."""
+    return F.floor(common * (100 + SIMILARITY) / SIMILARITY) - (common if size is None else size)
+
+
+def _without_hubs(buckets: DataFrame, hubs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Bucket entries that were not compared with their whole bucket, with the components known by now."""
+    rest = buckets.join(hubs.select("key", F.col("hub").alias("id")), ["key", "id"], "left_anti").drop("of")
+    rest = rest.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    return rest.select("key", "id", F.coalesce("component", "id").alias("of"), "size", "reach")
+
+
+def _within_reach(buckets: DataFrame) -> DataFrame:
+    """Bucket entries without those that are too large or too small to be linked with any other there."""
+    limits = buckets.groupBy("key").agg(F.min("size").alias("_least"), F.max("reach").alias("_most"))
+    return buckets.join(limits, "key").where("reach >= _least and size <= _most").select(*buckets.columns)
+
+
+def _unconnected(buckets: DataFrame) -> DataFrame:
+    """The buckets that hold documents of several components."""
+    apart = buckets.groupBy("key").agg(F.min("of").alias("_low"), F.max("of").alias("_high")).where("_low != _high")
+    return checkpointed(buckets.join(apart.select("key"), "key"), "buckets")
 
 
 def _by_rare_shingles(buckets: DataFrame, sets: DataFrame) -> DataFrame:
@@ -180,7 +204,9 @@ def _by_rare_shingles(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     overlap by ``SIMILARITY`` percent if the first ``100 - SIMILARITY``
     percent of one, and one more, share a shingle with those of the other. So
     linked documents meet again, while a passage that many others quote, being
-    frequent, brings nobody together.
+    frequent, brings nobody together. Two sets have nothing in common before
+    the rarest shingle they share, so what follows it in each limits how much
+    they can share at all.
     """
     ids = checkpointed(buckets.groupBy("id").agg(F.first("of").alias("of")), "open-documents")
     rows = sets.join(ids, "id").select("id", "of", F.size("shingles").alias("_size"), F.explode("shingles").alias("key"))
@@ -190,9 +216,9 @@ def _by_rare_shingles(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     place = F.row_number().over(order.orderBy("_n", "key")) + F.col("_size") - F.count(F.lit(1)).over(order)
     rows = rows.join(common, "key").withColumn("_place", place)
     rows = rows.where(F.col("_place") <= F.col("_size") - F.ceil(F.col("_size") * SIMILARITY / 100) + 1)
-    rows = checkpointed(rows.select("key", "id", "of"), "rare-shingles")
-    apart = rows.groupBy("key").agg(F.min("of").alias("_low"), F.max("of").alias("_high")).where("_low != _high")
-    return checkpointed(rows.join(apart.select("key"), "key"), "buckets")
+    reach = _reach(F.col("_size") - F.col("_place") + 1, F.col("_size"))
+    rows = checkpointed(rows.select("key", "id", "of", F.col("_size").alias("size"), reach.alias("reach")), "rare-shingles")
+    return _unconnected(_within_reach(rows))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:

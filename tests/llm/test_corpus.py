@@ -175,21 +175,40 @@ def test_long_lines_repeat_without_their_neighbours(spark):
     assert {i: r.text for i, r in got.items()} == dict(rows) | changed
 
 
-def test_near_duplicates(docs):
-    got = _by_id(near_duplicates.near_duplicates(docs))
+def _groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int, bool]]:
+    """Set size, component and verdict of every text, from comparing all pairs."""
     sets = {}
-    for i, text in TEXTS.items():
+    for i, text in texts.items():
         words = WORD.findall((text or "").lower())
         sets[i] = {tuple(words[p : p + 5]) for p in range(max(1, len(words) - 4))} if words else set()
-    first = {i: i for i in sets}
-    for _ in sets:
-        for i, a in sets.items():
-            for j, b in sets.items():
-                if a and b and 100 * len(a & b) >= 75 * len(a | b):
-                    first[i] = min(first[i], first[j])
-    assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {
-        i: (len(s), first[i], first[i] == i) for i, s in sets.items()
-    }
+    links = [(i, j) for i, a in sets.items() for j, b in sets.items() if a and b and 100 * len(a & b) >= 75 * len(a | b)]
+    first, before = {i: i for i in sets}, None
+    while first != before:
+        before = dict(first)
+        for i, j in links:
+            first[i] = min(first[i], first[j])
+    return {i: (len(s), first[i], first[i] == i) for i, s in sets.items()}
+
+
+def test_near_duplicates(docs):
+    got = _by_id(near_duplicates.near_duplicates(docs))
+    assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == _groups(TEXTS)
+
+
+def test_near_duplicates_among_texts_that_share_a_passage(spark):
+    """Invented texts around the limit: one passage with more and more words of their own, and one text with more and more changes."""
+    rng = random.Random(8)
+    passage, base = ([f"{kind}{n}" for n in range(size)] for kind, size in (("p", 60), ("b", 150)))
+    texts = {i: " ".join([*passage, *(f"own{i}x{n}" for n in range(i % 45 + 4))]) for i in range(120)}
+    for i in range(120, 240):
+        words = list(base)
+        for place in rng.sample(range(len(words)), i % 12):
+            words[place] = f"new{i}" if i % 5 else ""
+        texts[i] = " ".join(words)
+    expected = _groups(texts)
+    assert len({component for _, component, _ in expected.values()}) > 50
+    got = _by_id(near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")))
+    assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == expected
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
