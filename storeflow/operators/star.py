@@ -167,14 +167,16 @@ def salted_join(
     key,
     how: str = "inner",
     *,
+    keys_from: DataFrame | None = None,
     min_rows: int | None = None,
     buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``key`` (a column or columns), splitting hot keys across tasks.
 
-    Hot keys are estimated from a sample of ``big``'s key columns and stored
-    under the checkpoint folder. Rows of ``big`` with a
-    hot key get a salt from a hash of the whole row (deterministic, so a
+    Hot keys are estimated from a sample of the key columns of ``keys_from``,
+    the stored table that ``big`` was made from, or of ``big`` itself; the
+    first costs one narrow scan, the second repeats whatever made ``big``.
+    Rows of ``big`` with a hot key get a salt from a hash of the whole row (deterministic, so a
     recomputed task gives the same rows); the matching rows of ``small`` are
     repeated once per salt. All other rows join with salt 0, as in a plain
     shuffled join. In a left join, rows with a NULL key match nothing and are
@@ -182,7 +184,7 @@ def salted_join(
     """
     keys = _key_list(key)
     min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
-    hot = checkpointed(hot_keys(big, keys, min_rows), "hot-keys")
+    hot = hot_keys(big if keys_from is None else keys_from, keys, min_rows)
     if how == "inner" and hot.isEmpty():
         return big.join(small, keys, how)
     flags = F.broadcast(hot.withColumn("_hot", F.lit(True)))
@@ -268,13 +270,13 @@ def join_sales_team(sales: DataFrame, team_rows: DataFrame) -> DataFrame:
     return sales.join(team_rows, "sales_person_id")
 
 
-def join_customer(sales: DataFrame, customer_rows: DataFrame) -> DataFrame:
+def join_customer(sales: DataFrame, customer_rows: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Add the six customer attributes; the sales are shuffled on ``customer_id``.
 
     Customers grow with the sales and are never broadcast; a hot customer
     (such as a walk-in account) is split across tasks by ``salted_join``.
     """
-    return salted_join(sales, customer_rows, "customer_id")
+    return salted_join(sales, customer_rows, "customer_id", keys_from=keys_from)
 
 
 def join_product(sales: DataFrame, product_rows: DataFrame) -> DataFrame:
@@ -302,7 +304,7 @@ def wide_join(
         team_side(team), product_side(products), store_side(stores)
     )
     joined = join_sales_team(sales.select(*SALES_COLUMNS), sellers)
-    joined = join_customer(joined, customer_side(customers))
+    joined = join_customer(joined, customer_side(customers), keys_from=sales)
     joined = join_store(join_product(joined, prods), shops)
     return joined.select(*WIDE_COLUMNS)
 
@@ -328,7 +330,7 @@ def wide_join_fixed(
     sellers, prods, shops = bounded_broadcasts(team_side(team), product_side(prod), store)
     joined = join_sales_team(sales.select(*SALES_COLUMNS), sellers)
     joined = join_store(join_product(joined, prods), shops)
-    return join_customer(joined, cust).select(*WIDE_COLUMNS)
+    return join_customer(joined, cust, keys_from=sales).select(*WIDE_COLUMNS)
 
 
 def customer_mart(wide: DataFrame) -> DataFrame:

@@ -76,9 +76,7 @@ def spend_by_calendar_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_month_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every customer-mart row with its full name's spend in that month."""
-    inputs = _inputs(spark, tables_dir)
-    mart = star.customer_mart(star.wide_join(*inputs))
-    return reports.customer_month_total(mart, reports.name_month_totals(*inputs))
+    return reports.customer_month_total(customer_mart(spark, tables_dir))
 
 
 def top_customers_per_month(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -103,10 +101,7 @@ def monthly_incentive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seller_month_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every sales-team mart row ranked within its seller name by monthly total."""
-    inputs = _inputs(spark, tables_dir)
-    mart = star.sales_team_mart(star.wide_join(*inputs))
-    ranks = reports.seller_name_month_ranks(reports.seller_store_month_plain(*inputs))
-    return reports.seller_month_rank(mart, ranks)
+    return reports.seller_month_rank(sales_team_mart(spark, tables_dir))
 
 
 
@@ -128,7 +123,4 @@ def store_monthly_sales_fixed(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def seller_month_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every sales-team mart row with its seller name's total for that month."""
-    inputs = _inputs(spark, tables_dir)
-    mart = star.sales_team_mart(star.wide_join(*inputs))
-    ranks = reports.seller_name_month_ranks(reports.seller_store_month_plain(*inputs))
-    return reports.seller_month_rank(mart, ranks).drop("rnk")
+    return reports.seller_month_rank(sales_team_mart(spark, tables_dir)).drop("rnk")

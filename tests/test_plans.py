@@ -7,7 +7,9 @@ import io
 
 import pytest
 
+from storeflow.operators import reports
 from storeflow.plans import audits, catalog, retail
+from storeflow.session import checkpointed
 
 
 def plan_text(df) -> str:
@@ -43,7 +45,7 @@ def test_no_python_and_no_pairs(spark, small_dir, query):
 
 
 def test_report_reads_only_needed_sales_columns(spark, small_dir):
-    text = plan_text(retail.customer_monthly_purchase(spark, small_dir))
+    text = plan_text(reports.customer_month_spend_plain(*retail._inputs(spark, small_dir)))
     scans = [block for block in text.split("\n\n") if "fact_sales.parquet" in block]
     assert scans
     for block in scans:
@@ -51,7 +53,7 @@ def test_report_reads_only_needed_sales_columns(spark, small_dir):
 
 
 def test_sales_are_aggregated_before_the_customer_join(spark, small_dir):
-    text = plan_text(retail.customer_monthly_purchase(spark, small_dir))
+    text = plan_text(reports.customer_month_spend_plain(*retail._inputs(spark, small_dir)))
     tree = text.split("\n\n")[0]
     lines = tree.splitlines()
     join_rows = [i for i, line in enumerate(lines) if "Join" in line and "LeftSemi" not in line]
@@ -60,6 +62,29 @@ def test_sales_are_aggregated_before_the_customer_join(spark, small_dir):
     assert max(partial) > min(join_rows)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [retail.customer_monthly_purchase, retail.sales_incentive, retail.sales_incentive_fixed, retail.seller_month_rank, retail.customer_month_total],
+    ids=lambda q: q.__name__,
+)
+def test_reports_scan_the_sales_once(spark, small_dir, monkeypatch, query):
+    """Counts scans in the plan and in every stored part of it; sampling the keys of hot customers is apart."""
+    from storeflow.operators import star
+
+    plans = []
+
+    def stored(df, name):
+        if name != "key-counts":
+            plans.append(plan_text(df))
+        return checkpointed(df, name)
+
+    for module in (reports, star):
+        monkeypatch.setattr(module, "checkpointed", stored)
+    plans.append(plan_text(query(spark, small_dir)))
+    scans = [block for text in plans for block in text.split("\n\n") if "Scan parquet" in block and "fact_sales.parquet" in block]
+    assert len(scans) == 1
+
+
 @pytest.mark.parametrize("query", [retail.top_customers_per_month], ids=lambda q: q.__name__)
 def test_top_k_limits_each_task_before_the_shuffle(spark, small_dir, query):
     df = query(spark, small_dir)
