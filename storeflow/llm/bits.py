@@ -7,21 +7,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PAGE = 1 << 15
-#: Bits of a set of keys, 8 MB.
-KEY_BITS = 1 << 26
-
-
-def _pages(slots: DataFrame, name: str) -> DataFrame:
-    return slots.groupBy(F.floor(F.col(name) / PAGE).cast("int").alias("page")).agg(
-        F.bitmap_construct_agg(F.col(name) % PAGE).alias("bits")
-    )
+from storeflow.functions.keys import KEY_BITS, PAGE, key_pages, key_slot
 
 
 def bit_filter(slots: DataFrame, name: str, bits: int) -> Broadcast:
     """The numbers in column ``name``, below ``bits``, as a bit set of fixed size for every task."""
     out = np.zeros(bits // 8, np.uint8)
-    for row in _pages(slots, name).toLocalIterator():
+    for row in key_pages(slots, name).toLocalIterator():
         part = np.frombuffer(row["bits"], np.uint8)
         out[row["page"] * PAGE // 8 :][: len(part)] = part
     return slots.sparkSession.sparkContext.broadcast(out)
@@ -36,11 +28,6 @@ def key_filter(key: Column, table: DataFrame) -> Broadcast:
     return bit_filter(table.select(key_slot(key).alias("slot")), "slot", KEY_BITS)
 
 
-def key_slot(key: Column) -> Column:
-    """The place of a key in a :func:`key_filter`."""
-    return F.pmod(F.xxhash64(key), F.lit(KEY_BITS))
-
-
 def maybe_in(held: Broadcast, value: Column) -> Column:
     """Whether ``value`` may be among the keys of a :func:`key_filter`; false only if it is not.
 
@@ -53,17 +40,3 @@ def maybe_in(held: Broadcast, value: Column) -> Column:
         return slot.__class__(in_filter(held.value, slot.to_numpy()))
 
     return check(key_slot(value))
-
-
-def split_by_keys(rows: DataFrame, table: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """``rows`` whose column ``name`` may be among that of ``table``, and the rows where it surely is not.
-
-    Only the first part needs a join with ``table``. The set is broadcast in
-    pages, 8 MB at most, and looked up without leaving the JVM.
-    """
-    pages = _pages(table.select(key_slot(F.col(name)).alias("slot")), "slot").toDF("_page", "_bits")
-    slot = key_slot(F.col(name))
-    placed = rows.withColumn("_page", F.floor(slot / PAGE).cast("int")).join(F.broadcast(pages), "_page", "left")
-    byte = F.conv(F.hex(F.substring("_bits", (slot % PAGE / 8).cast("int") + 1, 1)), 16, 10).cast("int")
-    held = F.coalesce(F.getbit(byte, (slot % 8).cast("int")) == 1, F.lit(False))
-    return placed.where(held).select(*rows.columns), placed.where(~held).select(*rows.columns)

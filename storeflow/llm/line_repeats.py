@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeflow.llm.bits import split_by_keys
+from storeflow.functions.keys import split_by_keys
 from storeflow.llm.common import same
 from storeflow.session import checkpointed
 

@@ -26,7 +26,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeflow.llm.bits import bit_filter, in_filter, key_filter, key_slot, maybe_in
+from storeflow.functions.keys import key_slot
+from storeflow.llm.bits import bit_filter, in_filter, key_filter, maybe_in
 from storeflow.llm.common import same
 from storeflow.llm.hashing import BLANKS, byte_values, chunks, hash_words, mix, release_memory
 from storeflow.session import checkpointed

@@ -6,9 +6,9 @@ one small job for all of a join's dimensions) and otherwise fall back to a
 shuffled join. Customers grow with the sales,
 so they are never broadcast: the sales are hash-shuffled on ``customer_id``
 once, and a hot customer (such as the walk-in account) is salted across
-tasks (``salted_join``). Dimensions that only filter the fact are joined
-before that shuffle, dimensions that multiply rows after it, so the shuffle
-moves as few rows as possible.
+tasks (``salted_join``). The other dimensions are joined after that shuffle,
+so it moves the sales' own columns only, not the names and addresses that each
+sale gains.
 
 ``plain`` joins reproduce the historic results: repeated dimension keys
 multiply sales. ``fixed`` joins first reduce every dimension to one row per
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeflow.functions.columns import year_month
+from storeflow.functions.keys import split_by_keys
 from storeflow.session import checkpointed
 
 # Dimensions at or below this many rows and bytes are broadcast to every task.
@@ -274,9 +275,11 @@ def join_customer(sales: DataFrame, customer_rows: DataFrame, keys_from: DataFra
     """Add the six customer attributes; the sales are shuffled on ``customer_id``.
 
     Customers grow with the sales and are never broadcast; a hot customer
-    (such as a walk-in account) is split across tasks by ``salted_join``.
+    (such as a walk-in account) is split across tasks by ``salted_join``. Most
+    sales of customers that cleaning has dropped are left out before the shuffle.
     """
-    return salted_join(sales, customer_rows, "customer_id", keys_from=keys_from)
+    known, _ = split_by_keys(sales, customer_rows, "customer_id")
+    return salted_join(known, customer_rows, "customer_id", keys_from=sales if keys_from is None else keys_from)
 
 
 def join_product(sales: DataFrame, product_rows: DataFrame) -> DataFrame:
@@ -303,9 +306,8 @@ def wide_join(
     sellers, prods, shops = bounded_broadcasts(
         team_side(team), product_side(products), store_side(stores)
     )
-    joined = join_sales_team(sales.select(*SALES_COLUMNS), sellers)
-    joined = join_customer(joined, customer_side(customers), keys_from=sales)
-    joined = join_store(join_product(joined, prods), shops)
+    joined = join_customer(sales.select(*SALES_COLUMNS), customer_side(customers), keys_from=sales)
+    joined = join_store(join_product(join_sales_team(joined, sellers), prods), shops)
     return joined.select(*WIDE_COLUMNS)
 
 
@@ -328,9 +330,9 @@ def wide_join_fixed(
     """The wide join with each dimension first reduced to one row per key."""
     cust, prod, store = fixed_dimensions(customers, products, stores)
     sellers, prods, shops = bounded_broadcasts(team_side(team), product_side(prod), store)
-    joined = join_sales_team(sales.select(*SALES_COLUMNS), sellers)
-    joined = join_store(join_product(joined, prods), shops)
-    return join_customer(joined, cust, keys_from=sales).select(*WIDE_COLUMNS)
+    joined = join_customer(sales.select(*SALES_COLUMNS), cust, keys_from=sales)
+    joined = join_store(join_product(join_sales_team(joined, sellers), prods), shops)
+    return joined.select(*WIDE_COLUMNS)
 
 
 def customer_mart(wide: DataFrame) -> DataFrame:

@@ -115,3 +115,17 @@ def test_global_top_k_keeps_ties_without_a_single_task_window(spark, small_dir):
     tree = text.split("\n\n")[0]
     assert "BroadcastHashJoin" in tree
     assert "WindowGroupLimit" not in tree
+
+
+@pytest.mark.parametrize("query", [retail.wide_sales, retail.wide_sales_fixed], ids=lambda q: q.__name__)
+def test_star_join_moves_no_attributes_of_sellers_and_stores(spark, small_dir, query):
+    """Customers are joined by shuffle here, as large ones are."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(query(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moved = [block for block in text.split("\n\n") if "hashpartitioning(customer_id" in block]
+    assert moved
+    for block in moved:
+        assert "sales_person_address" not in block and "store_address" not in block
