@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storeflow import schemas
-from storeflow.session import checkpointed
 from storeflow.streaming.runs import finish, trigger_options
 
 
@@ -57,15 +56,16 @@ def store_new_rows(
 ) -> DataFrame:
     """Store the distinct rows of a batch that no other batch has stored, and return them."""
     spark = batch.sparkSession
-    rows = checkpointed(batch.distinct(), "new-rows")
-    periods = [row[0] for row in rows.select(period_of(time, days)).distinct().collect()]
+    names = batch.columns
+    periods = [row[0] for row in batch.select(period_of(time, days)).distinct().collect()]
     earlier = _stored(spark, table_dir, schema).where((F.col("batch") != batch_id) & F.col("period").isin(periods))
-    new = rows.subtract(earlier.select(*rows.columns))
-    laid_out = new.withColumn("period", period_of(time, days)).hint("rebalance", "period")
-    laid_out.write.mode("overwrite").partitionBy("period").parquet(
+    # Repeats within the batch and of stored rows meet in one grouping, so each row is shuffled once.
+    both = batch.withColumn("_stored", F.lit(False)).unionAll(earlier.select(*names, F.lit(True).alias("_stored")))
+    new = both.groupBy(*names).agg(F.max("_stored").alias("_stored")).where("not _stored").drop("_stored")
+    new.withColumn("period", period_of(time, days)).write.mode("overwrite").partitionBy("period").parquet(
         f"{table_dir}/batch={batch_id}"
     )
-    return _stored(spark, table_dir, schema).where(F.col("batch") == batch_id).select(*rows.columns)
+    return _stored(spark, table_dir, schema).where(F.col("batch") == batch_id).select(*names)
 
 
 def run_sales_ingest(

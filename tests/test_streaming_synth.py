@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from pathlib import Path
 
 from oracle import spark_rows
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from storeflow import schemas
 from storeflow.operators import cleaning, dirty, synth
 from storeflow.sources.tables import RetailTables
-from storeflow.session import checkpointed
+from storeflow.session import checkpoint_root, checkpointed, local_path
 from storeflow.sources.tables import read_table
 from storeflow.streaming import customers as customer_stream
 from storeflow.streaming import sales as sales_stream
@@ -60,6 +61,17 @@ def test_unordered_overlapping_files_lose_no_row(spark, scratch, small_dir):
     assert spark_rows(sales_stream.read_ingested(spark, table)) == expected
 
 
+def test_a_batch_is_stored_without_a_copy_on_the_way(spark, scratch):
+    copies = Path(local_path(checkpoint_root(spark))) / "storeflow"
+    before = set(copies.glob("*"))
+    rows = spark.createDataFrame(_sales_rows(0, 20), schemas.SALES)
+    sales_stream.create_table(spark, f"{scratch}/table")
+    for batch_id in (0, 1):
+        sales_stream.store_new_rows(rows, batch_id, f"{scratch}/table")
+    assert spark_rows(sales_stream.read_ingested(spark, f"{scratch}/table")) == spark_rows(rows.distinct())
+    assert set(copies.glob("*")) == before
+
+
 def test_monthly_spend_counts_late_rows(spark, scratch):
     landing, table, checkpoint = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ck"
     rows = _sales_rows(0, 10)
