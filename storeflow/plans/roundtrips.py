@@ -121,7 +121,9 @@ def object_store_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales written as part files, then listed by prefix and extension with sizes."""
     root = workspace(spark, "file_manifest")
-    sinks.write_parquet(RetailTables(spark, tables_dir).sales.repartition(4), root)
+    sales = RetailTables(spark, tables_dir).sales
+    # Four files for each split of the input, so more sales give more files, not larger tasks.
+    sinks.write_parquet(sales.repartition(4 * sales.rdd.getNumPartitions()), root)
     return sources.file_manifest(spark, root, prefix="part-", extension=".parquet")
 
 

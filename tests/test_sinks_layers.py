@@ -51,6 +51,16 @@ def test_csv_keeps_line_breaks_quotes_and_blanks(spark, scratch):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_file_manifest_lists_more_files_for_more_sales(spark, small_dir, scratch):
+    sales = spark.read.parquet(f"{small_dir}/fact_sales.parquet")
+    sales.repartition(10).write.parquet(f"{scratch}/fact_sales.parquet")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        assert roundtrips.file_manifest(spark, scratch).count() == 40
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_single_tsv_is_one_file(spark, scratch):
     df = spark.range(100).repartition(7).selectExpr("id", "cast(id as string) as s")
     sinks.write_single_tsv(df, f"{scratch}/t")
