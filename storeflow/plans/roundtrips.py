@@ -37,15 +37,7 @@ def scratch_database(spark: SparkSession, name: str) -> DatabaseTarget:
 
 
 def _write_sales_csv(sales: DataFrame, path: str) -> None:
-    (
-        sales.write.mode("overwrite")
-        .option("header", "true")
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-        .csv(path)
-    )
+    sinks.write_csv(sales, path, timestampFormat=CSV_TIMESTAMP_FORMAT)
 
 
 def csv_write(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,6 +51,14 @@ def test_csv_keeps_line_breaks_quotes_and_blanks(spark, scratch):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_csv_of_one_task_is_split_into_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 10)
+    df = spark.range(95).coalesce(1)
+    sinks.write_csv(df, f"{scratch}/c")
+    assert len([f for f in os.listdir(f"{scratch}/c") if f.startswith("part-")]) == 10
+    assert spark_rows(spark.read.schema("id bigint").option("header", "true").csv(f"{scratch}/c")) == spark_rows(df)
+
+
 def test_file_manifest_lists_more_files_for_more_sales(spark, small_dir, scratch):
     sales = spark.read.parquet(f"{small_dir}/fact_sales.parquet")
     sales.repartition(10).write.parquet(f"{scratch}/fact_sales.parquet")
