@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storeflow import schemas
+from storeflow.functions.keys import split_by_keys
 from storeflow.streaming.runs import finish, trigger_options
 
 
@@ -51,6 +52,21 @@ def create_table(spark: SparkSession, table_dir: str, schema: StructType = schem
     empty.write.mode("overwrite").parquet(f"{table_dir}/batch=-1/period=-1")
 
 
+def rows_not_in(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The distinct rows of ``batch`` that ``earlier`` does not hold, compared in all columns with NULLs equal.
+
+    For most rows only a hash is shuffled. A row whose hash occurs once in both
+    tables is no repeat and stays where it was read; the others are compared whole.
+    """
+    names = batch.columns
+    both = batch.withColumn("_stored", F.lit(False)).unionAll(earlier.select(*names, F.lit(True).alias("_stored")))
+    both = both.withColumn("_hash", F.xxhash64(*names))
+    shared = both.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    doubtful, single = split_by_keys(both, shared, "_hash")
+    compared = doubtful.groupBy(*names).agg(F.max("_stored").alias("_stored"))
+    return single.select(*names, "_stored").unionAll(compared).where("not _stored").drop("_stored")
+
+
 def store_new_rows(
     batch: DataFrame, batch_id: int, table_dir: str, schema: StructType = schemas.SALES, time: str = "received_at", days: int = 30
 ) -> DataFrame:
@@ -59,9 +75,7 @@ def store_new_rows(
     names = batch.columns
     periods = [row[0] for row in batch.select(period_of(time, days)).distinct().collect()]
     earlier = _stored(spark, table_dir, schema).where((F.col("batch") != batch_id) & F.col("period").isin(periods))
-    # Repeats within the batch and of stored rows meet in one grouping, so each row is shuffled once.
-    both = batch.withColumn("_stored", F.lit(False)).unionAll(earlier.select(*names, F.lit(True).alias("_stored")))
-    new = both.groupBy(*names).agg(F.max("_stored").alias("_stored")).where("not _stored").drop("_stored")
+    new = rows_not_in(batch, earlier)
     new.withColumn("period", period_of(time, days)).write.mode("overwrite").partitionBy("period").parquet(
         f"{table_dir}/batch={batch_id}"
     )

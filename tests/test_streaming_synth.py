@@ -72,6 +72,23 @@ def test_a_batch_is_stored_without_a_copy_on_the_way(spark, scratch):
     assert set(copies.glob("*")) == before
 
 
+def test_only_possible_repeats_of_a_batch_are_shuffled_whole(spark):
+    batch = spark.range(0, 4000, numPartitions=4).selectExpr("id", "if(id % 2 = 0, null, 'x') as note")
+    earlier = batch.where("id % 1000 < 10")
+    new = sales_stream.rows_not_in(batch.unionAll(batch.where("id % 1000 = 500")), earlier)
+    assert spark_rows(new) == spark_rows(batch.where("id % 1000 >= 10"))
+    stayed = new.where("id % 1000 != 500").select(F.expr("id div 1000"), F.spark_partition_id()).distinct()
+    assert stayed.count() == 4
+
+
+def test_rows_with_equal_hashes_are_told_apart(spark):
+    # The hash passes over NULLs, so these two rows have the same one.
+    batch = spark.createDataFrame([(None, 1), (1, None), (1, None)], "a int, b int")
+    assert batch.select(F.xxhash64("a", "b")).distinct().count() == 1
+    new = sales_stream.rows_not_in(batch, batch.where("a is null"))
+    assert [tuple(row) for row in new.collect()] == [(1, None)]
+
+
 def test_monthly_spend_counts_late_rows(spark, scratch):
     landing, table, checkpoint = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ck"
     rows = _sales_rows(0, 10)
