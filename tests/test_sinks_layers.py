@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 from oracle import assert_same, spark_rows
 
 from storeflow import schemas
 from storeflow.plans import layers, layers_sql, retail, roundtrips, roundtrips_sql
+from storeflow.session import checkpoint_root, local_path
 from storeflow.sinks import files as sinks
 from storeflow.sinks.publish import DatabaseTarget, StorageTarget, publish_layer
 from storeflow.sources import jdbc as jdbc_source
@@ -78,6 +80,18 @@ def test_single_tsv_is_one_file(spark, scratch):
         assert fh.readline().strip() == "id\ts"
 
 
+def test_single_tsv_is_written_from_a_small_copy(spark, scratch):
+    copies = Path(local_path(checkpoint_root(spark))) / "storeflow"
+    before = set(copies.glob("single-file-*"))
+    df = spark.range(20000).repartition(7).selectExpr("id", "repeat(cast(id as string), 20) as s")
+    sinks.write_single_tsv(df, f"{scratch}/t")
+    (copy,) = set(copies.glob("single-file-*")) - before
+    stored, (written,) = list(copy.glob("part-*")), Path(scratch, "t").glob("part-*")
+    assert len(stored) == 7 and 4 * sum(f.stat().st_size for f in stored) < written.stat().st_size
+    back = spark.read.schema(df.schema).option("header", "true").option("sep", "\t").csv(f"{scratch}/t")
+    assert spark_rows(back) == spark_rows(df)
+
+
 def test_partitioned_layout_month_then_store(spark, small_dir, scratch):
     mart = retail.sales_team_mart(spark, small_dir)
     sinks.write_partitioned(mart, f"{scratch}/p", ["sales_month", "store_id"])
