@@ -92,6 +92,12 @@ def test_single_tsv_is_written_from_a_small_copy(spark, scratch):
     assert spark_rows(back) == spark_rows(df)
 
 
+def test_single_tsv_of_no_rows_has_its_header(spark, scratch):
+    sinks.write_single_tsv(spark.range(10).where("id > 10"), f"{scratch}/t")
+    (written,) = Path(scratch, "t").glob("part-*")
+    assert written.read_text() == "id\n"
+
+
 def test_partitioned_layout_month_then_store(spark, small_dir, scratch):
     mart = retail.sales_team_mart(spark, small_dir)
     sinks.write_partitioned(mart, f"{scratch}/p", ["sales_month", "store_id"])
