@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from oracle import assert_same, spark_rows
+from pyspark.sql import functions as F
 
 from storeflow import schemas
 from storeflow.plans import layers, layers_sql, retail, roundtrips, roundtrips_sql
@@ -61,6 +62,20 @@ def test_csv_of_one_task_is_split_into_files(spark, scratch, monkeypatch):
     assert spark_rows(spark.read.schema("id bigint").option("header", "true").csv(f"{scratch}/c")) == spark_rows(df)
 
 
+def test_parquet_is_converted_from_csv_files_of_bounded_size(spark, scratch, monkeypatch):
+    # Invented sales, all read by one task.
+    sales = spark.range(95).selectExpr("id as customer_id", "date'2024-01-01' as sales_date", "'two\\nlines' as additional_column")
+    missing = [f for f in schemas.SALES.fields if f.name not in sales.columns]
+    sales = sales.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in missing)).select(*schemas.SALES.fieldNames())
+    sales.coalesce(1).write.parquet(f"{scratch}/fact_sales.parquet")
+    copies = Path(local_path(checkpoint_root(spark))) / "storeflow"
+    before = set(copies.glob("parquet_write-*"))
+    monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 10)
+    assert spark_rows(roundtrips.parquet_write(spark, scratch)) == spark_rows(sales)
+    (root,) = set(copies.glob("parquet_write-*")) - before
+    assert len(list(root.glob("csv/part-*"))) == 10
+
+
 def test_file_manifest_lists_more_files_for_more_sales(spark, small_dir, scratch):
     sales = spark.read.parquet(f"{small_dir}/fact_sales.parquet")
     sales.repartition(10).write.parquet(f"{scratch}/fact_sales.parquet")
